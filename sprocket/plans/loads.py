@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket import schemas
+from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import build_gold
 from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LoadError, Warehouse
-from sprocket.settings import fresh_dir
+from sprocket.settings import ensure_checkpoint_dir, fresh_dir
 from sprocket.sources import read_bronze, read_table
 from sprocket.sources.extract import any_reject_reason, rejected_lines, typed_rows, with_source
 
@@ -102,20 +104,54 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
     return report
 
 
-def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None) -> list[dict]:
+def split_over_long(df: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """Rows whose text fits the limit, and the others (or None without a limit).
+    Trailing spaces do not count, as in the tables' length check."""
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    if not limit or not texts:
+        return df, None
+    too_long = F.lit(False)
+    for c in texts:
+        too_long = too_long | F.coalesce(text_length(c) > limit, F.lit(False))
+    return df.where(~too_long), df.where(too_long)
+
+
+def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max_errors: int | None = None) -> list[dict]:
     """Full refresh of the six silver tables, each from its own bronze table,
-    stamped with one ``as_of``. Stops at the first failure, records it and raises."""
+    stamped with one ``as_of``.
+
+    Rows with text over the tables' length limit are not written; they go to
+    the ``rejected_rows`` quarantine table (as JSON, with the table name and
+    reason), as the bronze load does with over-long fields. A step with more
+    than ``max_errors`` such rows fails. The load stops at the first failure,
+    records it and raises."""
+    ensure_checkpoint_dir(wh.spark)
     report = []
+    quarantine = []
     for table in schemas.TABLE_ORDER:
         start = time.perf_counter()
         try:
-            rows = wh.overwrite("silver", table, CLEANSERS[table](bronze[table], as_of))
+            rows, rejected = split_over_long(CLEANSERS[table](bronze[table], as_of), wh.text_limit)
+            n_rejected = 0
+            if rejected is not None:
+                rejected = rejected.select(
+                    F.lit(table).alias("table_name"),
+                    F.lit("too_long").alias("reason"),
+                    F.to_json(F.struct(*rejected.columns)).alias("row"),
+                ).checkpoint(eager=True)
+                n_rejected = rejected.count()
+                quarantine.append(rejected)
+            if max_errors is not None and n_rejected > max_errors:
+                raise ValueError(f"{n_rejected} rows of {table} exceed the text limit")
+            written = wh.overwrite("silver", table, rows)
         except Exception as exc:
             report.append({"layer": "silver", "table_name": table, "status": "failed", "rows": None,
                            "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]})
             raise LoadError(f"silver load failed at {table}", report) from exc
-        report.append({"layer": "silver", "table_name": table, "status": "ok", "rows": rows,
-                       "seconds": time.perf_counter() - start, "error": None})
+        report.append({"layer": "silver", "table_name": table, "status": "ok", "rows": written,
+                       "rejected": n_rejected, "seconds": time.perf_counter() - start, "error": None})
+    if quarantine:
+        wh.write_new("silver", "rejected_rows", reduce(DataFrame.unionByName, quarantine))
     return report
 
 

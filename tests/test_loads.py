@@ -100,7 +100,7 @@ def test_silver_failure_is_recorded_then_raised_and_rerun_restores(spark, sf001,
     broken = dict(bronze)
     broken["crm_sales_details"] = bronze["crm_sales_details"].withColumn("sls_prd_key", F.lit("K" * 60))
     with pytest.raises(LoadError) as err:
-        loads.run_load_silver(wh, broken)
+        loads.run_load_silver(wh, broken, max_errors=0)
     assert [r["status"] for r in err.value.report] == ["ok", "ok", "failed"]
     again = loads.run_load_silver(wh, bronze)
     assert [r["rows"] for r in again] == [r["rows"] for r in good]
@@ -124,3 +124,18 @@ def test_init_lists_twelve_tables(spark, sf001):
     prd = [(r["column_name"], r["data_type"]) for r in cols if r["layer"] == "silver" and r["table_name"] == "crm_prd_info"]
     assert prd == schemas.SILVER["crm_prd_info"]
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def test_silver_quarantines_text_over_the_limit(spark, sf0001, scratch):
+    from tests.compare import duck_connection
+
+    wh = Warehouse(spark, scratch, {"bronze": "t5_bronze", "silver": "t5_silver", "gold": "t5_gold"})
+    wh.ensure()
+    report = {r["table_name"]: r for r in loads.run_load_silver(wh, loads.given_bronze(spark, sf0001))}
+    con = duck_connection(sf0001)
+    cust = rows_of_duck(con, silver_sql.SILVER_CRM_CUST_INFO_SQL)
+    long = [r for r in cust if any(isinstance(v, str) and len(v.rstrip(" ")) > 50 for v in r)]
+    assert long and report["crm_cust_info"]["rejected"] == len(long)
+    assert report["crm_cust_info"]["rows"] + len(long) == len(cust)
+    assert wh.table("silver", "rejected_rows").count() == len(long)
+    assert report["crm_sales_details"]["rows"] == rows_of_duck(con, "SELECT count(*) FROM crm_sales_details")[0][0]
