@@ -12,14 +12,19 @@ def int_to_date(c: str | Column, strict: bool = False) -> Column:
     NULL, 0, negatives and values whose decimal text is not eight characters
     long give NULL. An eight-digit value that is no calendar date (20230229)
     gives NULL, or fails the job when ``strict`` is set.
+
+    Computed with integer arithmetic and the month's last day rather than by
+    parsing text, so bad values cost no more than good ones.
     """
     col = F.col(c) if isinstance(c, str) else c
-    text = col.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    eight = (col > 0) & (F.length(text) == 8)
+    eight = col.between(10000000, 99999999)
+    year, month, day = F.floor(col / 10000), F.floor(col / 100) % 100, col % 100
+    first = F.when(eight & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    valid = day.between(1, F.dayofmonth(F.last_day(first)))
+    parsed = F.when(valid, F.date_add(first, (day - 1).cast("int")))
     if strict:
         parsed = F.when(
-            parsed.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text))
+            eight & parsed.isNull(), F.raise_error(F.concat(F.lit("not a date: "), col.cast("string")))
         ).otherwise(parsed)
     return F.when(eight, parsed)
 

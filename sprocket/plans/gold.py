@@ -2,10 +2,12 @@
 
 Dimensions are numbered with gap-free surrogate keys (see
 ``operators.numbering``) and checkpointed in the process, so the fact and any
-report built in the same run see one consistent set of keys. Lookups into the
-dimensions broadcast them only after counting them against the session's
-broadcast threshold; otherwise Spark shuffles both sides and adaptive
-execution splits skewed partitions (a reseller can own a tenth of all lines).
+report built in the same run see one consistent set of keys. A checkpointed
+dimension carries no size estimate, so lookups into it count it against the
+session's broadcast threshold before hinting a broadcast; otherwise Spark
+shuffles both sides and adaptive execution splits skewed partitions (a
+reseller can own a tenth of all lines). Joins over file-backed inputs are left
+to Catalyst, whose file-size estimate decides the broadcast.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ def build_dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> Dat
     d = demo.select(fold("cid").alias("_dk"), "bdate", "gen")
     l = loc.select(fold("cid").alias("_lk"), "cntry")
     c = cust.withColumn("_ck", fold("cst_key"))
-    joined = c.join(broadcast_if_small(d), F.col("_ck") == F.col("_dk"), "left").join(
-        broadcast_if_small(l), F.col("_ck") == F.col("_lk"), "left"
-    )
+    # Both ERP inputs are scans of small files: Catalyst broadcasts them from
+    # the file-size estimate when they fit, and shuffles them otherwise.
+    joined = c.join(d, F.col("_ck") == F.col("_dk"), "left").join(l, F.col("_ck") == F.col("_lk"), "left")
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -76,7 +78,7 @@ def build_dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions (open validity) with their category attributes."""
     current = prd.where(F.col("prd_end_dt").isNull())
     c = cat.select(fold("id").alias("_k"), "cat", "subcat", "maintenance")
-    joined = current.join(broadcast_if_small(c), fold("cat_id") == F.col("_k"), "left")
+    joined = current.join(c, fold("cat_id") == F.col("_k"), "left")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -158,7 +160,7 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 def build_products_history(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Every product version with its validity range and category."""
     c = cat.select(fold("id").alias("_k"), "cat", "subcat")
-    joined = prd.join(broadcast_if_small(c), fold("cat_id") == F.col("_k"), "left")
+    joined = prd.join(c, fold("cat_id") == F.col("_k"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -198,7 +200,7 @@ def build_sales_by_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
         & (F.col("_from") <= od)
         & (F.col("_to").isNull() | (od <= F.col("_to")))
     )
-    return sales.join(broadcast_if_small(v), cond, "left").select(
+    return sales.join(v, cond, "left").select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
         od.alias("order_date"),

@@ -15,7 +15,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket import schemas
@@ -24,9 +24,9 @@ from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import build_gold
 from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LoadError, Warehouse
-from sprocket.settings import ensure_checkpoint_dir, fresh_dir
+from sprocket.settings import fresh_dir
 from sprocket.sources import read_bronze, read_table
-from sprocket.sources.extract import any_reject_reason, rejected_lines, typed_rows, with_source
+from sprocket.sources.extract import any_reject_reason, rejected_lines, typed_rows, with_fields, with_source
 
 FILE_REPORT = "file_path STRING, target_table STRING, status STRING, rows_loaded BIGINT, rows_rejected BIGINT"
 
@@ -39,7 +39,7 @@ def stage_lines(lines: DataFrame, path: str) -> DataFrame:
         .when(F.col("line") == "", F.lit("empty"))
         .otherwise(F.lit("content"))
     )
-    staged = with_source(lines).withColumn("kind", kind)
+    staged = with_fields(with_source(lines)).withColumn("kind", kind)
     staged = staged.withColumn("reason", F.when(F.col("kind") == "content", any_reject_reason()))
     staged.write.partitionBy("table").parquet(path)
     return lines.sparkSession.read.parquet(path)
@@ -104,16 +104,14 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
     return report
 
 
-def split_over_long(df: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """Rows whose text fits the limit, and the others (or None without a limit).
-    Trailing spaces do not count, as in the tables' length check."""
-    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    if not limit or not texts:
-        return df, None
-    too_long = F.lit(False)
-    for c in texts:
-        too_long = too_long | F.coalesce(text_length(c) > limit, F.lit(False))
-    return df.where(~too_long), df.where(too_long)
+def over_long(df: DataFrame, limit: int | None) -> Column:
+    """Whether a row holds text over ``limit`` characters (trailing spaces not counted)."""
+    flag = F.lit(False)
+    if limit:
+        for f in df.schema.fields:
+            if f.dataType.simpleString() == "string":
+                flag = flag | F.coalesce(text_length(f.name) > limit, F.lit(False))
+    return flag
 
 
 def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max_errors: int | None = None) -> list[dict]:
@@ -122,28 +120,31 @@ def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max
 
     Rows with text over the tables' length limit are not written; they go to
     the ``rejected_rows`` quarantine table (as JSON, with the table name and
-    reason), as the bronze load does with over-long fields. A step with more
-    than ``max_errors`` such rows fails. The load stops at the first failure,
-    records it and raises."""
-    ensure_checkpoint_dir(wh.spark)
+    reason), as the bronze load does with over-long fields. They are counted
+    while the table is written, and only read again when there are some. A
+    step with more than ``max_errors`` such rows fails. The load stops at the
+    first failure, records it and raises."""
     report = []
     quarantine = []
     for table in schemas.TABLE_ORDER:
         start = time.perf_counter()
         try:
-            rows, rejected = split_over_long(CLEANSERS[table](bronze[table], as_of), wh.text_limit)
-            n_rejected = 0
-            if rejected is not None:
-                rejected = rejected.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit("too_long").alias("reason"),
-                    F.to_json(F.struct(*rejected.columns)).alias("row"),
-                ).checkpoint(eager=True)
-                n_rejected = rejected.count()
-                quarantine.append(rejected)
+            clean = CLEANSERS[table](bronze[table], as_of)
+            flag = over_long(clean, wh.text_limit)
+            seen = Observation()
+            counted = clean.observe(seen, F.count_if(flag).alias("too_long"))
+            written = wh.overwrite("silver", table, counted.where(~flag))
+            n_rejected = int(seen.get["too_long"])
+            if n_rejected:
+                quarantine.append(
+                    clean.where(flag).select(
+                        F.lit(table).alias("table_name"),
+                        F.lit("too_long").alias("reason"),
+                        F.to_json(F.struct(*clean.columns)).alias("row"),
+                    )
+                )
             if max_errors is not None and n_rejected > max_errors:
                 raise ValueError(f"{n_rejected} rows of {table} exceed the text limit")
-            written = wh.overwrite("silver", table, rows)
         except Exception as exc:
             report.append({"layer": "silver", "table_name": table, "status": "failed", "rows": None,
                            "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]})
