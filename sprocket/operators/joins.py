@@ -35,11 +35,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     broadcast threshold; otherwise leave the strategy to the planner, whose
     adaptive execution can still broadcast from measured sizes or split skewed
     partitions of a sort-merge join."""
-    limit = _threshold(df)
-    if limit <= 0:
-        return df
-    rows = df.count()
-    return F.broadcast(df) if estimated_bytes(df, rows) <= limit else df
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def fold_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -50,3 +46,57 @@ def fold_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
 def fold_key(c: str) -> Column:
     return fold(F.col(c))
+
+
+# Keys holding at least this share of the probe side's rows are spread over salt buckets.
+HOT_KEY_SHARE = 0.001
+
+# Salt buckets per hot key when the lookup side cannot be broadcast.
+SALT_BUCKETS = 32
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df``'s counted size is within the session's broadcast threshold."""
+    limit = _threshold(df)
+    return limit > 0 and estimated_bytes(df, df.count()) <= limit
+
+
+def hot_keys(probe: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Key values owning at least ``share`` of the probe rows: at most 1/share
+    values, found by one partially aggregated pass over the key column."""
+    total = probe.count()
+    if total == 0:
+        return []
+    counts = probe.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return [r["_hot"] for r in counts.where(F.col("_n") >= share * total).select("_hot").collect()]
+
+
+def lookup_join(
+    probe: DataFrame,
+    probe_key: Column,
+    lookup: DataFrame,
+    lookup_key: str,
+    how: str = "left",
+    force_shuffle: bool = False,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join a large probe side (the fact) to a lookup table on one key.
+
+    The lookup side is broadcast when its counted size allows. Otherwise both
+    sides are shuffled on the key, and the hot keys of the probe side (a
+    reseller can own a third of all lines) are salted: their probe rows are
+    spread over ``buckets`` by a row hash, and only their lookup rows are
+    copied once per bucket, so no task receives a hot key's rows alone. Every
+    probe row still meets every lookup row of its key exactly once."""
+    if not force_shuffle and fits_broadcast(lookup):
+        return probe.join(F.broadcast(lookup), probe_key == lookup[lookup_key], how)
+    hot = [k for k in hot_keys(probe, probe_key) if k is not None]
+    if not hot:
+        return probe.join(lookup, probe_key == lookup[lookup_key], how)
+    is_hot = probe_key.isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.lit(buckets))).otherwise(0)
+    salted_probe = probe.withColumn("_salt", salt.cast("int"))
+    spread = F.when(F.col(lookup_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_lsalt", F.explode(spread))
+    cond = (probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt"))
+    return salted_probe.join(salted_lookup, cond, how).drop("_salt", "_lsalt")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.functions import fold
-from sprocket.operators import broadcast_if_small, surrogate_key
+from sprocket.operators import lookup_join, surrogate_key
 from sprocket.plans.silver import silver_table
 
 _CUSTOMER_COLUMNS = [
@@ -96,16 +96,20 @@ def build_dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return surrogate_key(rows, order, "product_key")
 
 
-def build_fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def build_fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, force_shuffle: bool = False
+) -> DataFrame:
     """Every silver sales line with the surrogate keys of the current product
-    (by folded product number, whatever the order date) and of the customer."""
+    (by folded product number, whatever the order date) and of the customer.
+
+    Each lookup broadcasts the dimension when its counted size allows and
+    otherwise shuffles with hot keys salted (``operators.lookup_join``)."""
     p = products.select(fold("product_number").alias("_pk"), "product_key")
     c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = (
-        sales.withColumn("_sk", fold("sls_prd_key"))
-        .join(broadcast_if_small(p), F.col("_sk") == F.col("_pk"), "left")
-        .join(broadcast_if_small(c), F.col("sls_cust_id") == F.col("_cid"), "left")
+    with_product = lookup_join(
+        sales.withColumn("_sk", fold("sls_prd_key")), F.col("_sk"), p, "_pk", force_shuffle=force_shuffle
     )
+    joined = lookup_join(with_product, F.col("sls_cust_id"), c, "_cid", force_shuffle=force_shuffle)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -53,3 +53,22 @@ def test_checks_match_reference(spark, sf001, duck_sf001, odd, duck_odd, job, sq
 
 def test_quality_report_matches_reference(spark, sf001, duck_sf001):
     assert_same_rows(quality.quality_report(spark, sf001), duck_sf001, quality_sql.QUALITY_REPORT_SQL)
+
+
+def test_fact_with_salted_shuffle_matches_reference(spark, sf001, duck_sf001):
+    # Forces the non-broadcast path: hot customers and products are salted.
+    from collections import Counter
+
+    from sprocket.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
+    from sprocket.plans.silver import silver_table
+    from sprocket.operators import hot_keys
+    from pyspark.sql import functions as F
+
+    s = {n: silver_table(spark, sf001, n) for n in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")}
+    customers = build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    assert hot_keys(s["crm_sales_details"], F.col("sls_cust_id"))
+    fact = build_fact_sales(s["crm_sales_details"], products, customers, force_shuffle=True)
+    assert_same_rows(fact, duck_sf001, gold_sql.FACT_SALES_SQL)
+    plain = build_fact_sales(s["crm_sales_details"], products, customers)
+    assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, plain.collect()))
