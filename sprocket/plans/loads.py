@@ -114,35 +114,44 @@ def over_long(df: DataFrame, limit: int | None) -> Column:
     return flag
 
 
+def write_silver(wh: Warehouse, table: str, clean: DataFrame, replace: bool) -> tuple[int, int, DataFrame | None]:
+    """Write cleansed rows into a silver table (replacing or appending), keeping
+    out rows whose text breaks the length limit. Returns rows written, rows
+    kept out, and those rows in quarantine form (or None). The kept-out rows
+    are counted during the write and only read again when there are some."""
+    flag = over_long(clean, wh.text_limit)
+    seen = Observation()
+    counted = clean.observe(seen, F.count_if(flag).alias("too_long"))
+    write = wh.overwrite if replace else wh.append
+    written = write("silver", table, counted.where(~flag))
+    n_rejected = int(seen.get["too_long"])
+    rejected = None
+    if n_rejected:
+        rejected = clean.where(flag).select(
+            F.lit(table).alias("table_name"),
+            F.lit("too_long").alias("reason"),
+            F.to_json(F.struct(*clean.columns)).alias("row"),
+        )
+    return written, n_rejected, rejected
+
+
 def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max_errors: int | None = None) -> list[dict]:
     """Full refresh of the six silver tables, each from its own bronze table,
     stamped with one ``as_of``.
 
     Rows with text over the tables' length limit are not written; they go to
     the ``rejected_rows`` quarantine table (as JSON, with the table name and
-    reason), as the bronze load does with over-long fields. They are counted
-    while the table is written, and only read again when there are some. A
-    step with more than ``max_errors`` such rows fails. The load stops at the
-    first failure, records it and raises."""
+    reason), as the bronze load does with over-long fields. A step with more
+    than ``max_errors`` such rows fails. The load stops at the first failure,
+    records it and raises."""
     report = []
     quarantine = []
     for table in schemas.TABLE_ORDER:
         start = time.perf_counter()
         try:
-            clean = CLEANSERS[table](bronze[table], as_of)
-            flag = over_long(clean, wh.text_limit)
-            seen = Observation()
-            counted = clean.observe(seen, F.count_if(flag).alias("too_long"))
-            written = wh.overwrite("silver", table, counted.where(~flag))
-            n_rejected = int(seen.get["too_long"])
-            if n_rejected:
-                quarantine.append(
-                    clean.where(flag).select(
-                        F.lit(table).alias("table_name"),
-                        F.lit("too_long").alias("reason"),
-                        F.to_json(F.struct(*clean.columns)).alias("row"),
-                    )
-                )
+            written, n_rejected, rejected = write_silver(wh, table, CLEANSERS[table](bronze[table], as_of), True)
+            if rejected is not None:
+                quarantine.append(rejected)
             if max_errors is not None and n_rejected > max_errors:
                 raise ValueError(f"{n_rejected} rows of {table} exceed the text limit")
         except Exception as exc:
@@ -156,6 +165,25 @@ def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max
     return report
 
 
+def run_append_silver(wh: Warehouse, bronze: dict[str, DataFrame], runs: int = 1, as_of=None) -> dict[str, int]:
+    """Append the cleansed rows of every bronze table ``runs`` times, binding
+    columns by position and removing nothing; over-long rows go to the
+    quarantine each time. Returns the rows now in each silver table."""
+    for _ in range(runs):
+        quarantine = []
+        for table in schemas.TABLE_ORDER:
+            _, _, rejected = write_silver(wh, table, CLEANSERS[table](bronze[table], as_of), False)
+            if rejected is not None:
+                quarantine.append(rejected)
+        if quarantine:
+            rejected_rows = reduce(DataFrame.unionByName, quarantine)
+            if wh.exists("silver", "rejected_rows"):
+                wh.append("silver", "rejected_rows", rejected_rows)
+            else:
+                wh.write_new("silver", "rejected_rows", rejected_rows)
+    return {t: wh.table("silver", t).count() for t in schemas.TABLE_ORDER}
+
+
 def run_publish_gold(wh: Warehouse) -> list[dict]:
     """Rebuild the three gold tables from the current silver tables. Dimensions
     are written before the fact, all from one numbering, so keys agree."""
@@ -222,12 +250,8 @@ def append_load_silver(spark: SparkSession, source_dir: str, runs: int = 2, as_o
     position, and report the resulting row count of each silver table."""
     wh = _warehouse(spark)
     wh.init()
-    bronze = given_bronze(spark, source_dir)
-    for _ in range(runs):
-        for table in schemas.TABLE_ORDER:
-            wh.append("silver", table, CLEANSERS[table](bronze[table], as_of))
-    counts = [(t, wh.table("silver", t).count()) for t in schemas.TABLE_ORDER]
-    return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
+    counts = run_append_silver(wh, given_bronze(spark, source_dir), runs, as_of)
+    return spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
 
 
 def publish_gold_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
