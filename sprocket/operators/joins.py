@@ -79,6 +79,7 @@ def lookup_join(
     how: str = "left",
     force_shuffle: bool = False,
     buckets: int = SALT_BUCKETS,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Join a large probe side (the fact) to a lookup table on one key.
 
@@ -87,16 +88,21 @@ def lookup_join(
     reseller can own a third of all lines) are salted: their probe rows are
     spread over ``buckets`` by a row hash, and only their lookup rows are
     copied once per bucket, so no task receives a hot key's rows alone. Every
-    probe row still meets every lookup row of its key exactly once."""
+    probe row still meets every lookup row of its key exactly once. ``extra``
+    narrows the match beyond key equality (a validity range, say)."""
+
+    def matching(cond: Column) -> Column:
+        return cond if extra is None else cond & extra
+
     if not force_shuffle and fits_broadcast(lookup):
-        return probe.join(F.broadcast(lookup), probe_key == lookup[lookup_key], how)
+        return probe.join(F.broadcast(lookup), matching(probe_key == lookup[lookup_key]), how)
     hot = [k for k in hot_keys(probe, probe_key) if k is not None]
     if not hot:
-        return probe.join(lookup, probe_key == lookup[lookup_key], how)
+        return probe.join(lookup, matching(probe_key == lookup[lookup_key]), how)
     is_hot = probe_key.isin(hot)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.lit(buckets))).otherwise(0)
     salted_probe = probe.withColumn("_salt", salt.cast("int"))
     spread = F.when(F.col(lookup_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_lookup = lookup.withColumn("_lsalt", F.explode(spread))
-    cond = (probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt"))
+    cond = matching((probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt")))
     return salted_probe.join(salted_lookup, cond, how).drop("_salt", "_lsalt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.operators import broadcast_if_small
+from sprocket.operators import lookup_join
 from sprocket.plans.gold import Gold, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.sources import read_bronze
@@ -56,7 +56,7 @@ def approx_customers_by_month(spark: SparkSession, source_dir: str, as_of=None)
 def build_sales_quantiles_estimate(g: Gold, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     cats = g.dim_products.select(F.col("product_key").alias("_k"), "catagory")
     f = g.fact_sales.where(F.col("sales_amount").isNotNull())
-    f = f.join(broadcast_if_small(cats), F.col("product_key") == F.col("_k"), "left")
+    f = lookup_join(f, F.col("product_key"), cats, "_k")
     q = F.percentile_approx("sales_amount", [0.5, 0.9], accuracy)
     return f.groupBy("catagory").agg(q.alias("_q")).select(
         "catagory",

@@ -199,12 +199,9 @@ def build_sales_by_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
         "prd_cost",
     )
     od = F.col("sls_order_dt")
-    cond = (
-        (fold("sls_prd_key") == F.col("_vk"))
-        & (F.col("_from") <= od)
-        & (F.col("_to").isNull() | (od <= F.col("_to")))
-    )
-    return sales.join(v, cond, "left").select(
+    in_range = (F.col("_from") <= od) & (F.col("_to").isNull() | (od <= F.col("_to")))
+    keyed = sales.withColumn("_sk", fold("sls_prd_key"))
+    return lookup_join(keyed, F.col("_sk"), v, "_vk", extra=in_range).select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
         od.alias("order_date"),

@@ -35,7 +35,7 @@ def stage_lines(lines: DataFrame, path: str) -> DataFrame:
     """Classify every line (header, empty, content), attach its batch, target
     table and reject reason, and write it once, partitioned by table."""
     kind = (
-        F.when(F.col("line_no") == 1, F.lit("header"))
+        F.when(F.col("line_no").eqNullSafe(1), F.lit("header"))
         .when(F.col("line") == "", F.lit("empty"))
         .otherwise(F.lit("content"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.functions import fold, months_between_dates
-from sprocket.operators import broadcast_if_small
+from sprocket.operators import lookup_join
 from sprocket.plans.gold import Gold, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import as_of_date
@@ -32,9 +32,10 @@ def _sum(c: str) -> F.Column:
 
 
 def _with_dim(fact: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Attach dimension attributes to fact rows by surrogate key (left join)."""
+    """Attach dimension attributes to fact rows by surrogate key (left join,
+    broadcast when the dimension's counted size allows, hot keys salted otherwise)."""
     d = dim.select(F.col(key).alias("_dim_key"), *cols)
-    return fact.join(broadcast_if_small(d), fact[key] == F.col("_dim_key"), "left").drop("_dim_key")
+    return lookup_join(fact, fact[key], d, "_dim_key").drop("_dim_key")
 
 
 def build_sales_by_month(g: Gold) -> DataFrame:
