@@ -183,3 +183,65 @@ def enforce_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_of(spark: SparkSession, source_dir: str, as_of=None) -> Gold:
     return gold_from_source(spark, source_dir, as_of)
+
+
+# Keys holding at least this share of all sales lines are reported as hot.
+HOT_SHARE = 0.001
+
+
+def build_hot_keys(sales: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Customer ids and product numbers (folded, shown as the smallest raw
+    form) owning at least ``share`` of all raw sales lines, NULL keys included:
+    the keys that concentrate work in a shuffle join, sized before the fact
+    build. One grouped count per key kind; the total is a row count."""
+    total = sales.count()
+    threshold = F.lit(share * total)
+    customers = sales.groupBy("sls_cust_id").agg(F.count(F.lit(1)).alias("lines")).select(
+        F.lit("customer").alias("key_type"), F.col("sls_cust_id").cast("string").alias("natural_key"), "lines"
+    )
+    products = (
+        sales.groupBy(fold("sls_prd_key").alias("_k"))
+        .agg(F.min("sls_prd_key").alias("natural_key"), F.count(F.lit(1)).alias("lines"))
+        .select(F.lit("product").alias("key_type"), "natural_key", "lines")
+    )
+    keys = customers.unionByName(products).where(F.col("lines") >= threshold)
+    return keys.withColumn("share", F.col("lines") / F.lit(float(max(total, 1))))
+
+
+def hot_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_hot_keys(read_bronze(spark, source_dir, "crm_sales_details").select("sls_cust_id", "sls_prd_key"))
+
+
+def build_orphan_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The natural keys of silver sales lines that find no current product or no
+    silver customer, with their lines and amount: the itemised cause of orphan
+    fact lines. Anti joins against the key sets, then grouped counts."""
+    product_keys = products.where(F.col("prd_end_dt").isNull()).select(fold("prd_key").alias("_pk")).distinct()
+    customer_ids = customers.select(F.col("cst_id").alias("_cid")).distinct()
+    no_product = (
+        sales.join(product_keys, fold("sls_prd_key") == F.col("_pk"), "left_anti")
+        .groupBy(fold("sls_prd_key").alias("_k"))
+        .agg(
+            F.min("sls_prd_key").alias("natural_key"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sls_sales").cast("long").alias("amount"),
+        )
+        .select(F.lit("no_product").alias("reason"), "natural_key", "lines", "amount")
+    )
+    no_customer = (
+        sales.join(customer_ids, F.col("sls_cust_id") == F.col("_cid"), "left_anti")
+        .groupBy("sls_cust_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("long").alias("amount"))
+        .select(
+            F.lit("no_customer").alias("reason"), F.col("sls_cust_id").cast("string").alias("natural_key"), "lines", "amount"
+        )
+    )
+    return no_product.unionByName(no_customer)
+
+
+def orphan_sales_keys(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return build_orphan_keys(
+        silver_table(spark, source_dir, "crm_sales_details", as_of),
+        silver_table(spark, source_dir, "crm_prd_info", as_of),
+        silver_table(spark, source_dir, "crm_cust_info", as_of),
+    )

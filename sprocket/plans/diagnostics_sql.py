@@ -57,3 +57,25 @@ ENFORCE_TEXT_LENGTH_SQL = " UNION ALL ".join(
     for table in schemas.TABLE_ORDER
     for col in schemas.text_columns(schemas.BRONZE[table])
 )
+
+HOT_KEYS_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS n FROM crm_sales_details)
+SELECT 'customer' AS key_type, CAST(sls_cust_id AS VARCHAR) AS natural_key, count(*) AS lines,
+       count(*) / any_value(t.n) AS share
+FROM crm_sales_details, t GROUP BY sls_cust_id HAVING count(*) >= 0.001 * any_value(t.n)
+UNION ALL
+SELECT 'product', min(sls_prd_key), count(*), count(*) / any_value(t.n)
+FROM crm_sales_details, t GROUP BY upper(rtrim(sls_prd_key, ' ')) HAVING count(*) >= 0.001 * any_value(t.n)
+"""
+
+ORPHAN_SALES_KEYS_SQL = f"""WITH {SILVER_CTES},
+pk AS (SELECT DISTINCT upper(rtrim(prd_key, ' ')) AS k FROM s_prd WHERE prd_end_dt IS NULL AND prd_key IS NOT NULL),
+ck AS (SELECT DISTINCT cst_id AS k FROM s_cust)
+SELECT 'no_product' AS reason, min(sls_prd_key) AS natural_key, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS amount
+FROM s_sales WHERE upper(rtrim(sls_prd_key, ' ')) NOT IN (SELECT k FROM pk) OR sls_prd_key IS NULL
+GROUP BY upper(rtrim(sls_prd_key, ' '))
+UNION ALL
+SELECT 'no_customer', CAST(sls_cust_id AS VARCHAR), count(*), CAST(sum(sls_sales) AS BIGINT)
+FROM s_sales WHERE sls_cust_id NOT IN (SELECT k FROM ck) OR sls_cust_id IS NULL
+GROUP BY sls_cust_id
+"""

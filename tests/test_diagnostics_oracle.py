@@ -16,6 +16,8 @@ CASES = [
     (diagnostics.duplicate_sales_lines, diagnostics_sql.DUPLICATE_SALES_LINES_SQL),
     (diagnostics.enforce_text_length, diagnostics_sql.ENFORCE_TEXT_LENGTH_SQL),
     (profile.column_profile, profile_sql.COLUMN_PROFILE_SQL),
+    (diagnostics.hot_keys_report, diagnostics_sql.HOT_KEYS_REPORT_SQL),
+    (diagnostics.orphan_sales_keys, diagnostics_sql.ORPHAN_SALES_KEYS_SQL),
 ]
 
 
