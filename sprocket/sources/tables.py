@@ -23,6 +23,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the six raw extracts, held to its declared column order and types."""
-    df = read_table(spark, source_dir, name)
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.BRONZE[name]])
+    """One of the six raw extracts, read with its declared schema (no schema
+    inference pass over the files) in the declared column order."""
+    df = spark.read.schema(schemas.struct(schemas.BRONZE[name])).parquet(table_path(source_dir, name))
+    return df.select(*[F.col(c) for c, _ in schemas.BRONZE[name]])
