@@ -23,8 +23,11 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_classes(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
-    """The value domain of a text column: one row per class of values equal
-    after ``fold`` (NULL its own class), shown as the class's smallest member."""
+    """The value domain of a column, NULL included. Text: one row per class of
+    values equal after ``fold``, shown as the class's smallest member; other
+    types: the distinct values."""
+    if df.schema[col].dataType.simpleString() != "string":
+        return df.select(F.col(col).alias(alias or col)).distinct()
     return df.groupBy(fold(col).alias("_class")).agg(F.min(col).alias(alias or col)).drop("_class")
 
 
@@ -35,8 +38,10 @@ def mapping_preview(
     return distinct_classes(df, col, old).select(old, rule(F.col(old)).alias(new))
 
 
-def leading_spaces(df: DataFrame, col: str) -> DataFrame:
-    """Values that differ from their trimmed form under a comparison that ignores
-    trailing spaces: in effect, values beginning with a U+0020 space."""
+def leading_spaces(df: DataFrame, col: str, trailing: bool = False) -> DataFrame:
+    """Values that differ from their trimmed form. By default the comparison
+    ignores trailing spaces, as the source systems compare text, so in effect
+    values beginning with a U+0020 space; with ``trailing`` any outer space counts."""
     c = F.col(col)
-    return df.where(F.rtrim(c) != F.trim(c)).select(col)
+    differs = (c != F.trim(c)) if trailing else (F.rtrim(c) != F.trim(c))
+    return df.where(differs).select(col)

@@ -27,3 +27,10 @@ def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     inference pass over the files) in the declared column order."""
     df = spark.read.schema(schemas.struct(schemas.BRONZE[name])).parquet(table_path(source_dir, name))
     return df.select(*[F.col(c) for c, _ in schemas.BRONZE[name]])
+
+
+def table_scan(spark: SparkSession, name: str, cols: list[str] | None = None) -> DataFrame:
+    """A catalog table or view by two- or three-part name, all columns or some;
+    the selection reaches the scan, so only those columns are read."""
+    df = spark.table(name)
+    return df.select(*cols) if cols else df

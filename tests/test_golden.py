@@ -190,3 +190,24 @@ def test_strict_dates_fail_on_non_dates(spark):
     assert rows[0]["sls_order_dt"] is None
     with pytest.raises(Exception):
         CLEANSERS["crm_sales_details"](b["crm_sales_details"], strict=True).collect()
+
+
+def test_check_options(spark):
+    from sprocket.operators import distinct_classes, leading_spaces
+
+    b = _bronze(spark)
+    assert leading_spaces(b["crm_cust_info"], "cst_firstname", trailing=True).count() == 2
+    assert sorted(r[0] for r in distinct_classes(b["crm_cust_info"], "cst_id").collect() if r[0] is not None) == [1, 2, 3, 4, 5]
+
+
+def test_views_and_scans(spark, scratch):
+    from sprocket.plans.warehouse import Warehouse
+    from sprocket.sources import table_scan
+
+    wh = Warehouse(spark, scratch, {"bronze": "v1_bronze", "silver": "v1_silver", "gold": "v1_gold"})
+    wh.init()
+    wh.append("silver", "erp_loc_a101", CLEANSERS["erp_loc_a101"](_bronze(spark)["erp_loc_a101"]))
+    wh.publish_view("gold", "countries", "SELECT cntry, count(*) AS n FROM v1_silver.erp_loc_a101 GROUP BY cntry")
+    wh.publish_view("gold", "known_countries", "SELECT * FROM v1_gold.countries WHERE cntry <> 'na'")
+    got = {r["cntry"]: r["n"] for r in table_scan(spark, "v1_gold.known_countries", ["cntry", "n"]).collect()}
+    assert got == {"Germany": 1, "United States": 2, "France": 1}
