@@ -145,6 +145,12 @@ def gold_from_source(spark: SparkSession, source_dir: str, as_of=None) -> Gold:
     return build_gold({n: silver_table(spark, source_dir, n, as_of) for n in names})
 
 
+def gold_from_warehouse(wh) -> Gold:
+    """The gold tables last published in a warehouse (``plans.warehouse``):
+    reports built on them read the stored keys instead of renumbering."""
+    return Gold(wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"), wh.table("gold", "fact_sales"))
+
+
 def dim_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     s = {n: silver_table(spark, source_dir, n, as_of) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")}
     return build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])

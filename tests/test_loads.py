@@ -113,6 +113,11 @@ def test_refresh_twice_gives_same_gold(spark, sf001, duck_sf001, scratch):
     second = loads.run_refresh(wh, bronze)
     assert [(r["table_name"], r["rows"]) for r in first] == [(r["table_name"], r["rows"]) for r in second]
     assert_same_rows(wh.table("gold", "fact_sales"), duck_sf001, gold_sql.FACT_SALES_SQL)
+    from sprocket.plans import reports, reports_sql
+    from sprocket.plans.gold import gold_from_warehouse
+
+    published = gold_from_warehouse(wh)
+    assert_same_rows(reports.build_sales_by_month(published), duck_sf001, reports_sql.SALES_BY_MONTH_SQL)
     assert_same_rows(wh.table("gold", "dim_customers"), duck_sf001, gold_sql.DIM_CUSTOMERS_SQL)
     got = rows_of_spark(wh.table("silver", "crm_cust_info"))
     assert sorted(got, key=repr) == sorted(rows_of_duck(duck_sf001, silver_sql.SILVER_CRM_CUST_INFO_SQL), key=repr)
