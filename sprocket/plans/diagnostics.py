@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sprocket import schemas
 from sprocket.functions import fold, text_length
 from sprocket.operators import broadcast_if_small
-from sprocket.plans.gold import Gold, dim_customers, dim_products, gold_from_source
+from sprocket.plans.gold import dim_customers, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import TEXT_LIMIT
 from sprocket.sources import read_bronze
@@ -181,10 +181,6 @@ def enforce_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [p for p in parts if p is not None])
 
 
-def gold_of(spark: SparkSession, source_dir: str, as_of=None) -> Gold:
-    return gold_from_source(spark, source_dir, as_of)
-
-
 # Keys holding at least this share of all sales lines are reported as hot.
 HOT_SHARE = 0.001
 

@@ -26,7 +26,14 @@ from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LoadError, Warehouse
 from sprocket.settings import fresh_dir
 from sprocket.sources import read_bronze, read_table
-from sprocket.sources.extract import any_reject_reason, rejected_lines, typed_rows, with_fields, with_source
+from sprocket.sources.extract import (
+    accepted_rows,
+    any_reject_reason,
+    rejected_lines,
+    typed_rows,
+    with_fields,
+    with_source,
+)
 
 FILE_REPORT = "file_path STRING, target_table STRING, status STRING, rows_loaded BIGINT, rows_rejected BIGINT"
 
@@ -224,8 +231,6 @@ def load_bronze(spark: SparkSession, source_dir: str, max_errors: int | None = N
 
 def csv_ingest_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sales rows of every accepted sales_details extract line."""
-    from sprocket.sources.extract import accepted_rows
-
     lines = read_table(spark, source_dir, "extract_lines")
     return accepted_rows(lines, "crm_sales_details", keep=["file_path", "line_no"])
 
