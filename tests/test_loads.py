@@ -144,3 +144,17 @@ def test_silver_quarantines_text_over_the_limit(spark, sf0001, scratch):
     assert report["crm_cust_info"]["rows"] + len(long) == len(cust)
     assert wh.table("silver", "rejected_rows").count() == len(long)
     assert report["crm_sales_details"]["rows"] == rows_of_duck(con, "SELECT count(*) FROM crm_sales_details")[0][0]
+
+
+def test_failed_overwrite_keeps_previous_rows(spark, scratch):
+    wh = Warehouse(spark, scratch, {"bronze": "t6_bronze", "silver": "t6_silver", "gold": "t6_gold"})
+    wh.init()
+    stamp = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    good = spark.createDataFrame([("AW1", "Germany")], "cid STRING, cntry STRING").withColumn("d", stamp)
+    assert wh.overwrite("silver", "erp_loc_a101", good) == 1
+    # A made-up id longer than the 50-character limit makes the replacement fail.
+    bad = spark.createDataFrame([("X" * 60, "Germany")], "cid STRING, cntry STRING").withColumn("d", stamp)
+    with pytest.raises(Exception):
+        wh.overwrite("silver", "erp_loc_a101", bad)
+    assert [r["cid"] for r in wh.table("silver", "erp_loc_a101").collect()] == ["AW1"]
+    assert not [t for t in spark.catalog.listTables("t6_silver") if t.name.startswith("_stage")]
