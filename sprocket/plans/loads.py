@@ -23,7 +23,7 @@ from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import build_gold
 from sprocket.plans.silver import CLEANSERS
-from sprocket.plans.warehouse import LoadError, Warehouse
+from sprocket.plans.warehouse import LoadError, Warehouse, record_report
 from sprocket.settings import fresh_dir
 from sprocket.sources import read_bronze, read_table
 from sprocket.sources.extract import (
@@ -105,6 +105,16 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
         [tuple(r[c] for c in ("file_path", "target_table", "status", "rows_loaded", "rows_rejected")) for r in report_rows],
         FILE_REPORT,
     )
+    record_report(
+        wh,
+        [
+            {"layer": "bronze", "table_name": r["target_table"], "status": r["status"], "rows": r["rows_loaded"],
+             "seconds": None,
+             "error": f"{r['file_path']}: {r['rows_rejected']} rejected lines" if r["rows_rejected"] else None}
+            for r in report_rows
+        ],
+        time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()),
+    )
     failed = [r["file_path"] for r in report_rows if r["status"] == "failed"]
     if failed:
         raise LoadError(f"bronze load failed for {', '.join(sorted(failed))}", report_rows)
@@ -151,6 +161,7 @@ def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max
     reason), as the bronze load does with over-long fields. A step with more
     than ``max_errors`` such rows fails. The load stops at the first failure,
     records it and raises."""
+    run_at = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
     report = []
     quarantine = []
     for table in schemas.TABLE_ORDER:
@@ -164,11 +175,13 @@ def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max
         except Exception as exc:
             report.append({"layer": "silver", "table_name": table, "status": "failed", "rows": None,
                            "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]})
+            record_report(wh, report, run_at)
             raise LoadError(f"silver load failed at {table}", report) from exc
         report.append({"layer": "silver", "table_name": table, "status": "ok", "rows": written,
                        "rejected": n_rejected, "seconds": time.perf_counter() - start, "error": None})
     if quarantine:
         wh.write_new("silver", "rejected_rows", reduce(DataFrame.unionByName, quarantine))
+    record_report(wh, report, run_at)
     return report
 
 

@@ -102,6 +102,8 @@ def test_silver_failure_is_recorded_then_raised_and_rerun_restores(spark, sf001,
     with pytest.raises(LoadError) as err:
         loads.run_load_silver(wh, broken, max_errors=0)
     assert [r["status"] for r in err.value.report] == ["ok", "ok", "failed"]
+    logged = wh.table("bronze", "load_log").where("status = 'failed'").collect()
+    assert [r["table_name"] for r in logged] == ["crm_sales_details"] and logged[0]["error"]
     again = loads.run_load_silver(wh, bronze)
     assert [r["rows"] for r in again] == [r["rows"] for r in good]
 
