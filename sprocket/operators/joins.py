@@ -88,14 +88,36 @@ def lookup_join(
     reseller can own a third of all lines) are salted: their probe rows are
     spread over ``buckets`` by a row hash, and only their lookup rows are
     copied once per bucket, so no task receives a hot key's rows alone. Every
-    probe row still meets every lookup row of its key exactly once. ``extra``
-    narrows the match beyond key equality (a validity range, say)."""
+    probe row still meets every lookup row of its key exactly once. For a left
+    join, probe rows with a NULL key (they match nothing, yet a shuffle would
+    send them all to one task) bypass the join with empty lookup columns.
+    ``extra`` narrows the match beyond key equality (a validity range, say)."""
+    if not force_shuffle and fits_broadcast(lookup):
+        cond = probe_key == lookup[lookup_key]
+        return probe.join(F.broadcast(lookup), cond if extra is None else cond & extra, how)
+    if how != "left":
+        return _salted_join(probe, probe_key, lookup, lookup_key, how, buckets, extra)
+    keyed = _salted_join(probe.where(probe_key.isNotNull()), probe_key, lookup, lookup_key, how, buckets, extra)
+    unmatched = probe.where(probe_key.isNull()).select(
+        *probe.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
+    )
+    return keyed.unionByName(unmatched)
+
+
+def _salted_join(
+    probe: DataFrame,
+    probe_key: Column,
+    lookup: DataFrame,
+    lookup_key: str,
+    how: str,
+    buckets: int,
+    extra: Column | None,
+) -> DataFrame:
+    """A shuffled join with the probe side's hot keys spread over salt buckets."""
 
     def matching(cond: Column) -> Column:
         return cond if extra is None else cond & extra
 
-    if not force_shuffle and fits_broadcast(lookup):
-        return probe.join(F.broadcast(lookup), matching(probe_key == lookup[lookup_key]), how)
     hot = [k for k in hot_keys(probe, probe_key) if k is not None]
     if not hot:
         return probe.join(lookup, matching(probe_key == lookup[lookup_key]), how)
