@@ -4,7 +4,7 @@ Texts with equal shingle sets count as one node from the start. Bands of the
 nodes' signatures deal them into buckets. A bucket's members are compared with
 its best connected member, not with each other, so a large group of copies
 costs one comparison per copy. Only members that stay outside the group that
-this gives are then compared with all others of their bucket.
+this gives are then compared with all others around that centre, in blocks.
 
 A comparison reads the signatures batch by batch and stops once the posterior
 says that the similarity is almost surely too low. The pairs that are left are
@@ -34,6 +34,10 @@ SIGNATURE = BANDS * BAND_ROWS
 BATCH = 32
 # Chance of giving up a pair that is similar enough, at each batch.
 MISS = 1e-6
+# Nodes in one block of a comparison around a centre.
+BLOCK = 256
+# Rows of two numbers that are broadcast at most; more are shuffled.
+BROADCAST_ROWS = 100_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
@@ -106,16 +110,48 @@ def least_matches(percent: int) -> list[int]:
     return out
 
 
-def _likely(percent: int):
+def likely(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs (left[rows], right[columns]) of signatures may be similar
+    enough, decided batch by batch."""
+    alive = np.arange(len(rows))
+    matches = np.zeros(len(rows), np.int64)
+    for first, least in zip(range(0, SIGNATURE, BATCH), least_matches(percent)):
+        part = slice(first, first + BATCH)
+        matches[alive] += (left[rows[alive], part] == right[columns[alive], part]).sum(axis=1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+def _signatures(packed: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.uint8).reshape(-1, SIGNATURE)
+
+
+def _compare_rows(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (_signatures(batch.column(c).to_pylist()) for c in ("signature_a", "signature_b"))
+            every = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).take(pa.array(likely(left, right, every, every, percent)))
+
+    return run
+
+
+def _compare_blocks(percent: int):
+    """Every member of the left block with every one of the right, but for those
+    in the same part."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SIGNATURE) for c in ("signature_a", "signature_b"))
-            alive = np.arange(batch.num_rows)
-            matches = np.zeros(batch.num_rows, int)
-            for first, least in zip(range(0, SIGNATURE, BATCH), least_matches(percent)):
-                matches[alive] += (left[alive, first : first + BATCH] == right[alive, first : first + BATCH]).sum(axis=1)
-                alive = alive[matches[alive] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            for left, right in zip(batch.column("outer"), batch.column("member")):
+                left, right = left.values, right.values
+                a, b = left.field("node").to_numpy(), right.field("node").to_numpy()
+                size_a, size_b = (x.field("shingles").to_numpy()[s] for x, s in ((left, (slice(None), None)), (right, (None, slice(None)))))
+                close = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+                apart = left.field("part").to_numpy()[:, None] != right.field("part").to_numpy()[None, :]
+                rows, columns = np.nonzero(close & apart)
+                found = likely(_signatures(left.field("signature").to_pylist()), _signatures(right.field("signature").to_pylist()), rows, columns, percent)
+                first, second = a[rows[found]], b[columns[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(first, second)), pa.array(np.minimum(first, second))], names=["a", "b"])
 
     return run
 
@@ -145,16 +181,31 @@ def _full_sets(width: int):
     return run
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("shingles").alias(f"size_{c}"), F.col("signature").alias(f"signature_{c}"))
-    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(sizes).select("a", "b", "signature_a", "signature_b").mapInArrow(_likely(percent), "a long, b long").checkpoint()
-    asked = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", F.col("id").alias("asked_id")), "node").checkpoint()
-    found = texts.join(asked, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").mapInArrow(_full_sets(width), "node long, shingle_set binary")
-    sets = found.join(asked, "node", "left_semi").groupBy("node").agg(F.first("shingle_set").alias("shingle_set")).checkpoint()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", F.col("id").alias("asked_id")), "node").checkpoint()
+    wanted = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").mapInArrow(_full_sets(width), "node long, shingle_set binary")
+    sets = found.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingle_set").alias("shingle_set")).checkpoint()
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingle_set").alias(f"set_{c}"))
-    return likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(percent), "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
+
+
+def _around_centres(members: DataFrame, centres: DataFrame, part: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs between nodes that share a bucket but not its centre's part."""
+    placed = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    centred = centres.join(part.withColumnRenamed("node", "centre"), "centre", "left").select("bucket", F.coalesce("component", "centre").alias("around"))
+    near = placed.join(centred, "bucket").select("around", "node", "part").distinct()
+    outside = F.count_if(F.col("part") != F.col("around"))
+    crowds = near.groupBy("around").agg(F.count("*").alias("member_count"), outside.alias("outer_count")).where("outer_count > 0 and member_count > 2")
+    near = near.join(crowds, "around").join(nodes.select("node", "shingles", "signature"), "node")
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(f"{name}_count") / BLOCK))
+        return rows.groupBy("around", block.alias("block")).agg(F.collect_list(F.struct("node", "part", "shingles", "signature")).alias(name)).drop("block")
+
+    blocks = packed(near.where("part <> around"), "outer").join(packed(near, "member"), "around")
+    return blocks.select("outer", "member").mapInArrow(_compare_blocks(percent), "a long, b long").distinct().checkpoint()
 
 
 def _row_key(id_column: str, text: str) -> Column:
@@ -183,18 +234,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     reach = members.groupBy("node").agg(F.sum("crowd").alias("reach"))
     centres = members.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("centre")).checkpoint()
     spokes = members.join(centres, "bucket").select(F.col("node").alias("a"), F.col("centre").alias("b")).where("a <> b").distinct()
-    links = _linked(spokes, nodes, texts, shingle_words, similarity_percent).checkpoint()
-
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("shingles").alias(f"size_{c}"), F.col("signature").alias(f"signature_{c}"))
+    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similarity_percent
+    pairs = spokes.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "signature_a", "signature_b").mapInArrow(_compare_rows(similarity_percent), "a long, b long").checkpoint()
+    links = _confirmed(pairs, nodes, texts, shingle_words, similarity_percent)
     part = connected_components(links)
-    placed = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
-    centred = centres.join(part.withColumnRenamed("node", "centre"), "centre", "left").select("bucket", "centre", F.coalesce("component", "centre").alias("centre_part"))
-    outside = placed.join(centred, "bucket").where("part <> centre_part").select("bucket", "centre", F.col("node").alias("outer"), F.col("part").alias("outer_part"))
-    rest = outside.join(placed, "bucket").where("part <> outer_part and node <> centre")
-    rest = rest.select(F.greatest("outer", "node").alias("a"), F.least("outer", "node").alias("b")).distinct().checkpoint()
+
+    rest = _around_centres(members, centres, part, nodes, similarity_percent)
     if not rest.isEmpty():
-        more = _linked(rest, nodes, texts, shingle_words, similarity_percent).checkpoint()
-        if not more.isEmpty():
-            part = connected_components(links.union(more))
+        part = connected_components(links.union(_confirmed(rest, nodes, texts, shingle_words, similarity_percent)))
 
     named = nodes.select("node", "id").join(part, "node").select("component", "id", "node")
     groups = named.join(named.groupBy("component").agg(F.min("id").alias("group_id")), "component").select("node", "group_id", F.col("component").alias("group"))
