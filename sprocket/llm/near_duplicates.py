@@ -137,8 +137,7 @@ def _compare_rows(percent: int):
 
 
 def _compare_blocks(percent: int):
-    """Every member of the left block with every one of the right, but for those
-    in the same part."""
+    """Links between the members of two blocks, but for those in the same part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,12 +149,39 @@ def _compare_blocks(percent: int):
                 apart = left.field("part").to_numpy()[:, None] != right.field("part").to_numpy()[None, :]
                 rows, columns = np.nonzero(close & apart)
                 found = likely(_signatures(left.field("signature").to_pylist()), _signatures(right.field("signature").to_pylist()), rows, columns, percent)
-                first, second = a[rows[found]], b[columns[found]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(first, second)), pa.array(np.minimum(first, second))], names=["a", "b"])
+                rows, columns = rows[found], columns[found]
+                if len(rows):
+                    shared = shared_counts(left.field("shingle_set").to_pylist(), right.field("shingle_set").to_pylist())[rows, columns]
+                    linked = 100 * shared >= percent * (size_a[rows, 0] + size_b[0, columns] - shared)
+                    rows, columns = rows[linked], columns[linked]
+                    # One link to each other part is enough for a node.
+                    _, first = np.unique(np.stack([rows, right.field("part").to_numpy()[columns]]), axis=1, return_index=True)
+                    rows, columns = rows[first], columns[first]
+                yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[columns])], names=["a", "b"])
 
     return run
 
 
+def shared_counts(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """The size of the intersection of every left set with every right set."""
+    sides = []
+    for packed in (left, right):
+        sets = [np.frombuffer(x, np.uint64) for x in packed]
+        sides.append((np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    out = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(common), 4096):
+        part, tables = common[first : first + 4096], []
+        for (values, owners), size in zip(sides, out.shape):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            known = part[at] == values
+            table = np.zeros((size, len(part)), np.float32)
+            table[owners[known], at[known]] = 1
+            tables.append(table)
+        out += tables[0] @ tables[1].T
+    return out.astype(np.int64)
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,28 +207,35 @@ def _full_sets(width: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", F.col("id").alias("asked_id")), "node").checkpoint()
+def _shingle_sets_of(asked: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The full shingle set of each node asked for, from its text."""
+    asked = asked.select("node").distinct().join(nodes.select("node", F.col("id").alias("asked_id")), "node").checkpoint()
     wanted = F.broadcast(asked) if asked.count() <= BROADCAST_ROWS else asked
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").mapInArrow(_full_sets(width), "node long, shingle_set binary")
-    sets = found.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingle_set").alias("shingle_set")).checkpoint()
+    return found.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingle_set").alias("shingle_set")).checkpoint()
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
+    sets = _shingle_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts, width)
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingle_set").alias(f"set_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(percent), "a long, b long").checkpoint()
 
 
-def _around_centres(members: DataFrame, centres: DataFrame, part: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs between nodes that share a bucket but not its centre's part."""
+def _around_centres(members: DataFrame, centres: DataFrame, part: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links of nodes that share a bucket but aren't in its centre's part."""
     placed = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
     centred = centres.join(part.withColumnRenamed("node", "centre"), "centre", "left").select("bucket", F.coalesce("component", "centre").alias("around"))
     near = placed.join(centred, "bucket").select("around", "node", "part").distinct()
     outside = F.count_if(F.col("part") != F.col("around"))
     crowds = near.groupBy("around").agg(F.count("*").alias("member_count"), outside.alias("outer_count")).where("outer_count > 0 and member_count > 2")
-    near = near.join(crowds, "around").join(nodes.select("node", "shingles", "signature"), "node")
+    near = near.join(crowds, "around").checkpoint()
+    sets = _shingle_sets_of(near, nodes, texts, width)
+    near = near.join(nodes.select("node", "shingles", "signature"), "node").join(sets, "node")
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(f"{name}_count") / BLOCK))
-        return rows.groupBy("around", block.alias("block")).agg(F.collect_list(F.struct("node", "part", "shingles", "signature")).alias(name)).drop("block")
+        return rows.groupBy("around", block.alias("block")).agg(F.collect_list(F.struct("node", "part", "shingles", "signature", "shingle_set")).alias(name)).drop("block")
 
     blocks = packed(near.where("part <> around"), "outer").join(packed(near, "member"), "around")
     return blocks.select("outer", "member").mapInArrow(_compare_blocks(percent), "a long, b long").distinct().checkpoint()
@@ -240,9 +273,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     links = _confirmed(pairs, nodes, texts, shingle_words, similarity_percent)
     part = connected_components(links)
 
-    rest = _around_centres(members, centres, part, nodes, similarity_percent)
+    rest = _around_centres(members, centres, part, nodes, texts, shingle_words, similarity_percent)
     if not rest.isEmpty():
-        part = connected_components(links.union(_confirmed(rest, nodes, texts, shingle_words, similarity_percent)))
+        part = connected_components(links.union(rest))
 
     named = nodes.select("node", "id").join(part, "node").select("component", "id", "node")
     groups = named.join(named.groupBy("component").agg(F.min("id").alias("group_id")), "component").select("node", "group_id", F.col("component").alias("group"))
