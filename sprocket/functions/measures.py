@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 def repaired_sales(sales: Column, qty: Column, price: Column) -> Column:
     """Sales that are NULL, not positive, or different from quantity x |price|
-    become quantity x |price|. With a NULL quantity or price a positive amount stays."""
-    expected = qty * F.abs(price)
+    become quantity x |price|. With a NULL quantity or price a positive amount stays.
+    A product beyond INT can't be stored and becomes NULL."""
+    expected = qty.cast("long") * F.abs(price.cast("long"))
     bad = sales.isNull() | (sales <= 0) | (expected.isNotNull() & (sales != expected))
-    return F.when(bad, expected).otherwise(sales)
+    return F.when(bad, expected.try_cast("int")).otherwise(sales)
 
 
 def repaired_price(sales: Column, qty: Column, price: Column) -> Column:

@@ -23,8 +23,8 @@ from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import build_gold
 from sprocket.plans.silver import CLEANSERS
-from sprocket.plans.warehouse import LoadError, Warehouse, record_report
-from sprocket.settings import fresh_dir
+from sprocket.plans.warehouse import LAYERS, LoadError, Warehouse, record_report
+from sprocket.settings import TEXT_LIMIT, fresh_dir
 from sprocket.sources import read_bronze, read_table
 from sprocket.sources.extract import (
     accepted_rows,
@@ -97,8 +97,10 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
         staged.where((F.col("kind") == "content") & F.col("reason").isNull())
         .join(broadcast_if_small(ok_files), "file_path", "left_semi")
     )
-    for table in schemas.TABLE_ORDER:
-        wh.overwrite("bronze", table, typed_rows(accepted.where(F.col("table") == table), table))
+    failed = [r["file_path"] for r in report_rows if r["status"] == "failed"]
+    if not failed:
+        for table in schemas.TABLE_ORDER:
+            wh.overwrite("bronze", table, typed_rows(accepted.where(F.col("table") == table), table))
     quarantine = staged.where((F.col("kind") == "content") & F.col("reason").isNotNull())
     wh.write_new("bronze", "rejected_lines", quarantine.select("file_path", "line_no", "line", "reason"))
     report = spark.createDataFrame(
@@ -115,7 +117,6 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
         ],
         time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime()),
     )
-    failed = [r["file_path"] for r in report_rows if r["status"] == "failed"]
     if failed:
         raise LoadError(f"bronze load failed for {', '.join(sorted(failed))}", report_rows)
     return report
@@ -131,16 +132,22 @@ def over_long(df: DataFrame, limit: int | None) -> Column:
     return flag
 
 
-def write_silver(wh: Warehouse, table: str, clean: DataFrame, replace: bool) -> tuple[int, int, DataFrame | None]:
+def write_silver(wh: Warehouse, table: str, clean: DataFrame, replace: bool, max_errors: int | None = None) -> tuple[int, int, DataFrame | None]:
     """Write cleansed rows into a silver table (replacing or appending), keeping
     out rows whose text breaks the length limit. Returns rows written, rows
     kept out, and those rows in quarantine form (or None). The kept-out rows
-    are counted during the write and only read again when there are some."""
+    are counted during the write and only read again when there are some. With
+    more than ``max_errors`` of them, a replaced table keeps its old rows."""
     flag = over_long(clean, wh.text_limit)
     seen = Observation()
     counted = clean.observe(seen, F.count_if(flag).alias("too_long"))
-    write = wh.overwrite if replace else wh.append
-    written = write("silver", table, counted.where(~flag))
+
+    def accept() -> None:
+        if max_errors is not None and (found := int(seen.get["too_long"])) > max_errors:
+            raise ValueError(f"{found} rows of {table} exceed the text limit")
+
+    fitting = counted.where(~flag)
+    written = wh.overwrite("silver", table, fitting, accept) if replace else wh.append("silver", table, fitting)
     n_rejected = int(seen.get["too_long"])
     rejected = None
     if n_rejected:
@@ -167,11 +174,9 @@ def run_load_silver(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None, max
     for table in schemas.TABLE_ORDER:
         start = time.perf_counter()
         try:
-            written, n_rejected, rejected = write_silver(wh, table, CLEANSERS[table](bronze[table], as_of), True)
+            written, n_rejected, rejected = write_silver(wh, table, CLEANSERS[table](bronze[table], as_of), True, max_errors)
             if rejected is not None:
                 quarantine.append(rejected)
-            if max_errors is not None and n_rejected > max_errors:
-                raise ValueError(f"{n_rejected} rows of {table} exceed the text limit")
         except Exception as exc:
             report.append({"layer": "silver", "table_name": table, "status": "failed", "rows": None,
                            "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]})
@@ -205,16 +210,21 @@ def run_append_silver(wh: Warehouse, bronze: dict[str, DataFrame], runs: int = 1
 
 
 def run_publish_gold(wh: Warehouse) -> list[dict]:
-    """Rebuild the three gold tables from the current silver tables. Dimensions
-    are written before the fact, all from one numbering, so keys agree."""
+    """Rebuild the three gold tables from the current silver tables, all from one
+    numbering. They are switched together, so a failure leaves the old ones."""
     silver = {t: wh.table("silver", t) for t in schemas.TABLE_ORDER}
     gold = build_gold(silver)
-    report = []
-    for name, df in (("dim_customers", gold.dim_customers), ("dim_products", gold.dim_products), ("fact_sales", gold.fact_sales)):
-        start = time.perf_counter()
-        rows = wh.write_new("gold", name, df)
-        report.append({"layer": "gold", "table_name": name, "status": "ok", "rows": rows,
-                       "seconds": time.perf_counter() - start, "error": None})
+    start = time.perf_counter()
+    run_at = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+    tables = {name: getattr(gold, name) for name in ("dim_customers", "dim_products", "fact_sales")}
+    try:
+        rows = wh.write_all("gold", tables)
+    except Exception as exc:
+        report = [{"layer": "gold", "table_name": name, "status": "failed", "rows": None, "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]} for name in tables]
+        record_report(wh, report, run_at)
+        raise LoadError("gold publish failed", report) from exc
+    report = [{"layer": "gold", "table_name": name, "status": "ok", "rows": rows[name], "seconds": time.perf_counter() - start, "error": None} for name in tables]
+    record_report(wh, report, run_at)
     return report
 
 
@@ -222,8 +232,12 @@ def given_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {t: read_bronze(spark, source_dir, t) for t in schemas.TABLE_ORDER}
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, fresh_dir(spark, "warehouse"))
+def _warehouse(spark: SparkSession, text_limit: int | None = None) -> Warehouse:
+    """A new warehouse with namespaces of its own, so runs never share tables.
+    Without a text limit every cleansed row is loaded."""
+    root = fresh_dir(spark, "warehouse")
+    run = root.rsplit("-", 1)[1]
+    return Warehouse(spark, root, {layer: f"{layer}_{run}" for layer in LAYERS}, text_limit)
 
 
 def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,13 +247,13 @@ def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         t: [(f.name, f.dataType.simpleString()) for f in read_table(spark, source_dir, t).schema.fields]
         for t in schemas.TABLE_ORDER
     }
-    return _warehouse(spark).init(bronze)
+    return _warehouse(spark, TEXT_LIMIT).init(bronze)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, max_errors: int | None = None) -> DataFrame:
     """Load every extract batch below ``source_dir`` into a fresh warehouse."""
     lines = read_table(spark, source_dir, "extract_lines")
-    return run_load_bronze(_warehouse(spark), lines, max_errors)
+    return run_load_bronze(_warehouse(spark, TEXT_LIMIT), lines, max_errors)
 
 
 def csv_ingest_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:

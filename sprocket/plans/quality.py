@@ -42,7 +42,8 @@ def prd_id_keys(silver_prd: DataFrame) -> DataFrame:
 
 
 def prd_nm_spaces(silver_prd: DataFrame) -> DataFrame:
-    return leading_spaces(silver_prd, "prd_nm")
+    """Names beginning with a space, names of spaces alone included."""
+    return silver_prd.where(F.col("prd_nm").startswith(" ")).select("prd_nm")
 
 
 def prd_cost_negative(silver_prd: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def sales_rule(raw_sales: DataFrame) -> DataFrame:
     """Lines breaking sales = quantity x price (or with a missing or non-positive
     measure), with raw and repaired values side by side, ordered by the repaired ones."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    broken = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+    broken = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("long") * p)
     return (
         raw_sales.where(broken)
         .select(

@@ -26,7 +26,7 @@ CHECK_PRD_ID_KEYS_SQL = f"""
 """
 
 CHECK_PRD_NM_SPACES_SQL = f"""
-{_PRD} SELECT prd_nm FROM s_prd WHERE rtrim(prd_nm, ' ') <> trim(prd_nm, ' ')
+{_PRD} SELECT prd_nm FROM s_prd WHERE starts_with(prd_nm, ' ')
 """
 
 CHECK_PRD_COST_NEGATIVE_SQL = f"""

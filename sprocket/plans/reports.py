@@ -146,7 +146,7 @@ def build_customer_report(g: Gold, as_of=None) -> DataFrame:
         "last_order",
         months_between_dates(F.col("first_order"), F.col("last_order")).alias("lifespan_months"),
         months_between_dates(F.col("last_order"), as_of_date(as_of)).alias("recency_months"),
-        (F.col("total_sales") / F.col("orders")).alias("avg_order_value"),
+        F.try_divide("total_sales", "orders").alias("avg_order_value"),
     )
 
 

@@ -211,3 +211,14 @@ def test_views_and_scans(spark, scratch):
     wh.publish_view("gold", "known_countries", "SELECT * FROM v1_gold.countries WHERE cntry <> 'na'")
     got = {r["cntry"]: r["n"] for r in table_scan(spark, "v1_gold.known_countries", ["cntry", "n"]).collect()}
     assert got == {"Germany": 1, "United States": 2, "France": 1}
+
+
+def test_large_products_do_not_stop_the_sales_check(spark):
+    rows = [(5, 2_000_000_000, 2), (6, 2, 3), (None, 2_000_000_000, 2)]
+    found = quality.sales_rule(spark.createDataFrame(rows, "sls_sales int, sls_quantity int, sls_price int")).collect()
+    assert {(r.old_sls_sales, r.sls_sales) for r in found} == {(5, None), (None, None)}
+
+
+def test_names_of_spaces_alone_are_reported(spark):
+    names = spark.createDataFrame([("   ",), (" a",), ("a ",), (None,)], "prd_nm string")
+    assert {r.prd_nm for r in quality.prd_nm_spaces(names).collect()} == {"   ", " a"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sprocket import schemas
 from sprocket.plans import gold_sql, loads, loads_sql, silver_sql
+from sprocket.plans.silver import silver_crm_cust_info
 from sprocket.plans.warehouse import LoadError, Warehouse
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -63,6 +64,8 @@ def _batch(prefix: str, bad_cust_lines: int):
 
 def test_failed_file_skips_rest_of_batch_and_raises(spark, scratch):
     wh = Warehouse(spark, scratch, {"bronze": "t1_bronze", "silver": "t1_silver", "gold": "t1_gold"})
+    loads.run_load_bronze(wh, _lines(spark, _batch("extract_000", bad_cust_lines=0)))
+    before = {t: sorted(rows_of_spark(wh.table("bronze", t))) for t in schemas.TABLE_ORDER}
     lines = _lines(spark, _batch("extract_001", bad_cust_lines=1) + _batch("extract_002", bad_cust_lines=3))
     with pytest.raises(LoadError) as err:
         loads.run_load_bronze(wh, lines, max_errors=2)
@@ -74,10 +77,9 @@ def test_failed_file_skips_rest_of_batch_and_raises(spark, scratch):
     assert report["extract_002/source_crm/cust_info.csv"]["rows_loaded"] == 0
     assert report["extract_002/source_crm/prd_info.csv"]["status"] == "skipped"
     assert report["extract_001/source_crm/sales_details.csv"]["rows_rejected"] == 1
-    # The load still wrote what it could: batch 1 entirely, nothing of batch 2.
-    assert wh.table("bronze", "crm_cust_info").count() == 1
-    assert wh.table("bronze", "crm_sales_details").count() == 1
-    assert wh.table("bronze", "crm_prd_info").first()["prd_start_dt"] == dt.datetime(2024, 1, 1)
+    # The tables keep the rows of the load before.
+    assert {t: sorted(rows_of_spark(wh.table("bronze", t))) for t in schemas.TABLE_ORDER} == before
+    assert before["crm_cust_info"] and wh.table("bronze", "crm_prd_info").first()["prd_start_dt"] == dt.datetime(2024, 1, 1)
     # Every rejected line is quarantined, skipped files included: 1 + 3 customers, 2 sales.
     assert wh.table("bronze", "rejected_lines").count() == 1 + 3 + 2
 
@@ -160,3 +162,29 @@ def test_failed_overwrite_keeps_previous_rows(spark, scratch):
         wh.overwrite("silver", "erp_loc_a101", bad)
     assert [r["cid"] for r in wh.table("silver", "erp_loc_a101").collect()] == ["AW1"]
     assert not [t for t in spark.catalog.listTables("t6_silver") if t.name.startswith("_stage")]
+
+
+def test_refused_silver_step_keeps_previous_rows(spark, sf0001, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", {layer: f"{layer}_refused" for layer in ("bronze", "silver", "gold")})
+    wh.ensure()
+    bronze = loads.given_bronze(spark, sf0001)
+    loads.run_load_silver(wh, bronze)
+    before = wh.table("silver", "crm_cust_info").count()
+    long = bronze["crm_cust_info"].withColumn("cst_lastname", F.lit("x" * 60))
+    with pytest.raises(loads.LoadError):
+        loads.run_load_silver(wh, bronze | {"crm_cust_info": long}, max_errors=0)
+    assert wh.table("silver", "crm_cust_info").count() == before > 0
+
+
+def test_registered_load_keeps_over_long_text(spark, sf0001):
+    rows = {r.table_name: r.rows for r in loads.load_silver(spark, sf0001).collect()}
+    assert rows["crm_cust_info"] == silver_crm_cust_info(spark, sf0001).count()
+
+
+def test_failed_gold_publish_keeps_the_old_keys(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", {layer: f"{layer}_kept" for layer in ("bronze", "silver", "gold")})
+    wh.write_all("gold", {"one": spark.range(3), "two": spark.range(3)})
+    broken = spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        wh.write_all("gold", {"one": spark.range(9), "two": broken})
+    assert wh.table("gold", "one").count() == wh.table("gold", "two").count() == 3
