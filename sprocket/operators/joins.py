@@ -51,8 +51,8 @@ def fold_key(c: str) -> Column:
 # Keys holding at least this share of the probe side's rows are spread over salt buckets.
 HOT_KEY_SHARE = 0.001
 
-# Salt buckets per hot key when the lookup side cannot be broadcast.
-SALT_BUCKETS = 32
+# Probe rows of a hot key that one salt bucket takes.
+BUCKET_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -61,14 +61,24 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df, df.count()) <= limit
 
 
-def hot_keys(probe: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Key values owning at least ``share`` of the probe rows: at most 1/share
-    values, found by one partially aggregated pass over the key column."""
+def hot_keys(probe: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> dict:
+    """Key values (NULL aside) owning at least ``share`` of the probe rows, with
+    their row counts: at most 1/share values, found by one partially aggregated
+    pass over the key column."""
     total = probe.count()
-    if total == 0:
-        return []
-    counts = probe.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
-    return [r["_hot"] for r in counts.where(F.col("_n") >= share * total).select("_hot").collect()]
+    counts = probe.where(key.isNotNull()).groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return {r["_hot"]: r["_n"] for r in counts.where(F.col("_n") >= share * total).collect()} if total else {}
+
+
+def salt_buckets(hot: dict, bucket_rows: int = BUCKET_ROWS) -> dict[int, list]:
+    """The hot keys by the number of buckets they are spread over: enough that no
+    bucket holds more than ``bucket_rows`` rows or what the smallest hot key
+    has, rounded up to a power of two."""
+    size = min([bucket_rows, *hot.values()])
+    found: dict[int, list] = {}
+    for key, rows in hot.items():
+        found.setdefault(1 << (-(-rows // size) - 1).bit_length(), []).append(key)
+    return found
 
 
 def lookup_join(
@@ -78,53 +88,30 @@ def lookup_join(
     lookup_key: str,
     how: str = "left",
     force_shuffle: bool = False,
-    buckets: int = SALT_BUCKETS,
     extra: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large probe side (the fact) to a lookup table on one key.
 
     The lookup side is broadcast when its counted size allows. Otherwise both
-    sides are shuffled on the key, and the hot keys of the probe side (a
-    reseller can own a third of all lines) are salted: their probe rows are
-    spread over ``buckets`` by a row hash, and only their lookup rows are
-    copied once per bucket, so no task receives a hot key's rows alone. Every
-    probe row still meets every lookup row of its key exactly once. For a left
-    join, probe rows with a NULL key (they match nothing, yet a shuffle would
-    send them all to one task) bypass the join with empty lookup columns.
-    ``extra`` narrows the match beyond key equality (a validity range, say)."""
+    sides are shuffled on the key and a salt. The hot keys of the probe side (a
+    reseller can own a third of all lines) are spread over as many buckets as
+    their counted rows need, and only their lookup rows are copied once per
+    bucket; rows with a NULL key match nothing and are spread freely. Every
+    probe row still meets every lookup row of its key exactly once, in one join
+    that reads the probe side once. ``extra`` narrows the match beyond key
+    equality (a validity range, say). ``counted`` is where keys are counted, if
+    they can be had more cheaply than from ``probe``."""
+    cond = probe_key == lookup[lookup_key]
     if not force_shuffle and fits_broadcast(lookup):
-        cond = probe_key == lookup[lookup_key]
         return probe.join(F.broadcast(lookup), cond if extra is None else cond & extra, how)
-    if how != "left":
-        return _salted_join(probe, probe_key, lookup, lookup_key, how, buckets, extra)
-    keyed = _salted_join(probe.where(probe_key.isNotNull()), probe_key, lookup, lookup_key, how, buckets, extra)
-    unmatched = probe.where(probe_key.isNull()).select(
-        *probe.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
-    )
-    return keyed.unionByName(unmatched)
-
-
-def _salted_join(
-    probe: DataFrame,
-    probe_key: Column,
-    lookup: DataFrame,
-    lookup_key: str,
-    how: str,
-    buckets: int,
-    extra: Column | None,
-) -> DataFrame:
-    """A shuffled join with the probe side's hot keys spread over salt buckets."""
-
-    def matching(cond: Column) -> Column:
-        return cond if extra is None else cond & extra
-
-    hot = [k for k in hot_keys(probe, probe_key) if k is not None]
-    if not hot:
-        return probe.join(lookup, matching(probe_key == lookup[lookup_key]), how)
-    is_hot = probe_key.isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.lit(buckets))).otherwise(0)
-    salted_probe = probe.withColumn("_salt", salt.cast("int"))
-    spread = F.when(F.col(lookup_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.withColumn("_lsalt", F.explode(spread))
-    cond = matching((probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt")))
-    return salted_probe.join(salted_lookup, cond, how).drop("_salt", "_lsalt")
+    row = F.xxhash64(*[F.col(c) for c in probe.columns])
+    salt = F.when(probe_key.isNull(), row)
+    copies = F.lit(1)
+    for buckets, keys in salt_buckets(hot_keys(probe if counted is None else counted, probe_key)).items():
+        salt = salt.when(probe_key.isin(keys), F.pmod(row, F.lit(buckets)))
+        copies = F.when(F.col(lookup_key).isin(keys), F.lit(buckets)).otherwise(copies)
+    salted_probe = probe.withColumn("_salt", salt.otherwise(0).cast("long"))
+    salted_lookup = lookup.withColumn("_lsalt", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
+    cond = (probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt"))
+    return salted_probe.join(salted_lookup, cond if extra is None else cond & extra, how).drop("_salt", "_lsalt")

@@ -1,6 +1,6 @@
 """Estimates and samples for dashboards and exploration at scale.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna summaries for
 quantiles) are merged across partial aggregates, so each group costs a fixed
 amount of memory however many lines it has.
 """
@@ -10,43 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.operators import lookup_join
+from sprocket.operators import distinct_estimate, lookup_join
 from sprocket.plans.gold import Gold, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.sources import read_bronze
 
-# Relative standard deviation of distinct-count sketches (estimates stay well within 5%).
-DISTINCT_RSD = 0.01
-
 # Accuracy of quantile summaries: rank error at most 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-# Sketch estimates below this are recounted exactly: at small counts a single
-# register collision is already several percent, while exact counting is cheap.
-EXACT_BELOW = 2000
-
-
-def build_customers_by_month_estimate(
-    g: Gold, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Distinct customers per order month: a HyperLogLog++ sketch per month,
-    then an exact recount restricted to the months whose estimate is small.
-
-    The recount reads only lines of small months (a month-bounded list,
-    broadcast) and shuffles at most their distinct (month, customer) pairs."""
-    f = g.fact_sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-    f = f.select(F.trunc("order_date", "month").alias("month"), "customer_key")
-    est = f.groupBy("month").agg(F.approx_count_distinct("customer_key", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(F.col("month").alias("_m"))
-    exact = (
-        f.join(F.broadcast(small), F.col("month") == F.col("_m"), "left_semi")
-        .groupBy(F.col("month").alias("_m"))
-        .agg(F.countDistinct("customer_key").alias("_exact"))
-    )
-    return est.join(exact, F.col("month") == F.col("_m"), "left").select(
-        "month", F.coalesce(F.col("_exact"), F.col("_est")).alias("customers_est")
-    )
+def build_customers_by_month_estimate(g: Gold) -> DataFrame:
+    """Distinct customers per order month: one sketch per month, one pass."""
+    f = g.fact_sales.where(F.col("order_date").isNotNull())
+    return f.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        distinct_estimate("customer_key").alias("customers_est"), F.count("customer_key").alias("_n")
+    ).where("_n > 0").drop("_n")
 
 
 def approx_customers_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -211,27 +211,15 @@ def hot_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_orphan_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The natural keys of silver sales lines that find no current product or no
     silver customer, with their lines and amount: the itemised cause of orphan
-    fact lines. Anti joins against the key sets, then grouped counts."""
-    product_keys = products.where(F.col("prd_end_dt").isNull()).select(fold("prd_key").alias("_pk")).distinct()
-    customer_ids = customers.select(F.col("cst_id").alias("_cid")).distinct()
-    no_product = (
-        sales.join(product_keys, fold("sls_prd_key") == F.col("_pk"), "left_anti")
-        .groupBy(fold("sls_prd_key").alias("_k"))
-        .agg(
-            F.min("sls_prd_key").alias("natural_key"),
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("sls_sales").cast("long").alias("amount"),
-        )
-        .select(F.lit("no_product").alias("reason"), "natural_key", "lines", "amount")
-    )
-    no_customer = (
-        sales.join(customer_ids, F.col("sls_cust_id") == F.col("_cid"), "left_anti")
-        .groupBy("sls_cust_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("long").alias("amount"))
-        .select(
-            F.lit("no_customer").alias("reason"), F.col("sls_cust_id").cast("string").alias("natural_key"), "lines", "amount"
-        )
-    )
+    fact lines. Lines are counted per key first, so a heavy or missing key meets
+    the anti join as one row."""
+    product_keys = products.where(F.col("prd_end_dt").isNull()).select(fold("prd_key").alias("_k"))
+    customer_ids = customers.select(F.col("cst_id").alias("_k"))
+    counts = [F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("long").alias("amount")]
+    by_product = sales.groupBy(fold("sls_prd_key").alias("_k")).agg(F.min("sls_prd_key").alias("natural_key"), *counts)
+    by_customer = sales.groupBy(F.col("sls_cust_id").alias("_k")).agg(F.min("sls_cust_id").cast("string").alias("natural_key"), *counts)
+    no_product = by_product.join(product_keys, "_k", "left_anti").select(F.lit("no_product").alias("reason"), "natural_key", "lines", "amount")
+    no_customer = by_customer.join(customer_ids, "_k", "left_anti").select(F.lit("no_customer").alias("reason"), "natural_key", "lines", "amount")
     return no_product.unionByName(no_customer)
 
 

@@ -109,7 +109,9 @@ def build_fact_sales(
     with_product = lookup_join(
         sales.withColumn("_sk", fold("sls_prd_key")), F.col("_sk"), p, "_pk", force_shuffle=force_shuffle
     )
-    joined = lookup_join(with_product, F.col("sls_cust_id"), c, "_cid", force_shuffle=force_shuffle)
+    joined = lookup_join(
+        with_product, F.col("sls_cust_id"), c, "_cid", force_shuffle=force_shuffle, counted=sales.select("sls_cust_id")
+    )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -151,6 +153,16 @@ def gold_from_warehouse(wh) -> Gold:
     return Gold(wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"), wh.table("gold", "fact_sales"))
 
 
+def flat_sales(g: Gold) -> DataFrame:
+    """Every fact row with the attributes of its customer and product."""
+    c = g.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_number", "country")
+    p = g.dim_products.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "catagory")
+    with_customer = lookup_join(g.fact_sales, F.col("customer_key"), c, "_ck")
+    return lookup_join(with_customer, F.col("product_key"), p, "_pk", counted=g.fact_sales.select("product_key")).select(
+        "order_number", "order_date", "customer_number", "country", "product_number", "product_name", "catagory", "sales_amount", "sales_quantity"
+    )
+
+
 def dim_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     s = {n: silver_table(spark, source_dir, n, as_of) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")}
     return build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sprocket import schemas
 from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
-from sprocket.plans.gold import build_gold
+from sprocket.plans.gold import Gold, build_gold, flat_sales
 from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LAYERS, LoadError, Warehouse, record_report
 from sprocket.settings import TEXT_LIMIT, fresh_dir
@@ -98,9 +98,12 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
         .join(broadcast_if_small(ok_files), "file_path", "left_semi")
     )
     failed = [r["file_path"] for r in report_rows if r["status"] == "failed"]
+    seconds = {}
     if not failed:
         for table in schemas.TABLE_ORDER:
+            start = time.perf_counter()
             wh.overwrite("bronze", table, typed_rows(accepted.where(F.col("table") == table), table))
+            seconds[table] = time.perf_counter() - start
     quarantine = staged.where((F.col("kind") == "content") & F.col("reason").isNotNull())
     wh.write_new("bronze", "rejected_lines", quarantine.select("file_path", "line_no", "line", "reason"))
     report = spark.createDataFrame(
@@ -111,7 +114,7 @@ def run_load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = 10
         wh,
         [
             {"layer": "bronze", "table_name": r["target_table"], "status": r["status"], "rows": r["rows_loaded"],
-             "seconds": None,
+             "seconds": seconds.get(r["target_table"]),
              "error": f"{r['file_path']}: {r['rows_rejected']} rejected lines" if r["rows_rejected"] else None}
             for r in report_rows
         ],
@@ -232,7 +235,7 @@ def given_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {t: read_bronze(spark, source_dir, t) for t in schemas.TABLE_ORDER}
 
 
-def _warehouse(spark: SparkSession, text_limit: int | None = None) -> Warehouse:
+def new_warehouse(spark: SparkSession, text_limit: int | None = None) -> Warehouse:
     """A new warehouse with namespaces of its own, so runs never share tables.
     Without a text limit every cleansed row is loaded."""
     root = fresh_dir(spark, "warehouse")
@@ -240,20 +243,20 @@ def _warehouse(spark: SparkSession, text_limit: int | None = None) -> Warehouse:
     return Warehouse(spark, root, {layer: f"{layer}_{run}" for layer in LAYERS}, text_limit)
 
 
-def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def initnew_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the namespaces and the twelve tables with the given tables' columns
     and types (no rows are read), and list the columns as created."""
     bronze = {
         t: [(f.name, f.dataType.simpleString()) for f in read_table(spark, source_dir, t).schema.fields]
         for t in schemas.TABLE_ORDER
     }
-    return _warehouse(spark, TEXT_LIMIT).init(bronze)
+    return new_warehouse(spark, TEXT_LIMIT).init(bronze)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, max_errors: int | None = None) -> DataFrame:
     """Load every extract batch below ``source_dir`` into a fresh warehouse."""
     lines = read_table(spark, source_dir, "extract_lines")
-    return run_load_bronze(_warehouse(spark, TEXT_LIMIT), lines, max_errors)
+    return run_load_bronze(new_warehouse(spark, TEXT_LIMIT), lines, max_errors)
 
 
 def csv_ingest_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,7 +272,7 @@ def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 def load_silver(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Refresh the silver tables of a fresh warehouse from the given tables as bronze."""
-    wh = _warehouse(spark)
+    wh = new_warehouse(spark)
     wh.ensure()
     report = run_load_silver(wh, given_bronze(spark, source_dir), as_of)
     return spark.createDataFrame(
@@ -280,7 +283,7 @@ def load_silver(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 def append_load_silver(spark: SparkSession, source_dir: str, runs: int = 2, as_of=None) -> DataFrame:
     """Append the cleansed rows ``runs`` times without truncating, binding by
     position, and report the resulting row count of each silver table."""
-    wh = _warehouse(spark)
+    wh = new_warehouse(spark)
     wh.init()
     counts = run_append_silver(wh, given_bronze(spark, source_dir), runs, as_of)
     return spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
@@ -288,7 +291,7 @@ def append_load_silver(spark: SparkSession, source_dir: str, runs: int = 2, as_o
 
 def publish_gold_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Load silver from the given tables, publish gold and report its row counts."""
-    wh = _warehouse(spark)
+    wh = new_warehouse(spark)
     wh.ensure()
     run_load_silver(wh, given_bronze(spark, source_dir), as_of)
     report = run_publish_gold(wh)
@@ -304,7 +307,30 @@ def run_refresh(wh: Warehouse, bronze: dict[str, DataFrame], as_of=None) -> list
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    report = run_refresh(_warehouse(spark), given_bronze(spark, source_dir), as_of)
+    report = run_refresh(new_warehouse(spark), given_bronze(spark, source_dir), as_of)
     return spark.createDataFrame(
         [(r["layer"], r["table_name"], r["rows"]) for r in report], "layer STRING, table_name STRING, rows BIGINT"
     )
+
+
+def run_extracts_to_gold(wh: Warehouse, given: dict[str, DataFrame], lines: DataFrame, as_of=None, max_errors: int | None = None) -> Gold:
+    """Load extract lines and the given tables into bronze, silver from those
+    bronze tables, and return gold over silver as it then stands. Rejected lines,
+    load reports and failures are handled as in the single loads."""
+    run_load_bronze(wh, lines, max_errors)
+    for table, rows in given.items():
+        wh.append("bronze", table, rows)
+    run_load_silver(wh, {t: wh.table("bronze", t) for t in schemas.TABLE_ORDER}, as_of)
+    return current_gold(wh)
+
+
+def current_gold(wh: Warehouse) -> Gold:
+    """Gold computed from the silver tables of this moment, without publishing."""
+    return build_gold({t: wh.table("silver", t) for t in schemas.TABLE_ORDER})
+
+
+def extracts_to_gold(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Sales as one flat table for reports, after all extract batches went through
+    bronze, silver and gold."""
+    lines = read_table(spark, source_dir, "extract_lines").unionByName(read_table(spark, source_dir, "extract_updates"))
+    return flat_sales(run_extracts_to_gold(new_warehouse(spark), given_bronze(spark, source_dir), lines, as_of))

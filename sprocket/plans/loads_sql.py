@@ -32,7 +32,7 @@ def _value(i: int, kind: str) -> str:
 def _reason(table: str) -> str:
     cols = schemas.BRONZE[table]
     long = " OR ".join(
-        f"length(rtrim({_field(i)}, ' ')) > 50" for i, (_, t) in enumerate(cols) if t == "string"
+        f"length({_field(i)}) > 50" for i, (_, t) in enumerate(cols) if t == "string"
     ) or "false"
     bad = " OR ".join(
         f"({_field(i)} <> '' AND ({_value(i, t)}) IS NULL)" for i, (_, t) in enumerate(cols) if t != "string"

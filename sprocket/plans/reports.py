@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprocket.functions import fold, months_between_dates
 from sprocket.operators import lookup_join
-from sprocket.plans.gold import Gold, gold_from_source
+from sprocket.plans.gold import Gold, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import as_of_date
 
@@ -39,12 +39,17 @@ def _with_dim(fact: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> Dat
 
 
 def build_sales_by_month(g: Gold) -> DataFrame:
-    return (
+    """Lines are summed per order first, so the distinct counts see orders only."""
+    orders = (
         g.fact_sales.where(_dated())
-        .groupBy(_month().alias("month"))
+        .groupBy(_month().alias("month"), "order_number", "customer_key")
+        .agg(_sum("sales_amount").alias("sales"), _sum("sales_quantity").alias("quantity"))
+    )
+    return (
+        orders.groupBy("month")
         .agg(
-            _sum("sales_amount").alias("total_sales"),
-            _sum("sales_quantity").alias("total_quantity"),
+            _sum("sales").alias("total_sales"),
+            _sum("quantity").alias("total_quantity"),
             F.countDistinct("customer_key").alias("customers"),
             F.countDistinct("order_number").alias("orders"),
         )
@@ -52,9 +57,10 @@ def build_sales_by_month(g: Gold) -> DataFrame:
 
 
 def build_sales_by_country_year(g: Gold) -> DataFrame:
-    f = _with_dim(g.fact_sales.where(_dated()), g.dim_customers, "customer_key", ["country"])
-    return f.groupBy("country", F.year("order_date").alias("year")).agg(
-        _sum("sales_amount").alias("total_sales"), F.countDistinct("customer_key").alias("customers")
+    """Lines are summed per customer and year before they meet the dimension."""
+    yearly = g.fact_sales.where(_dated()).groupBy("customer_key", F.year("order_date").alias("year")).agg(_sum("sales_amount").alias("sales"))
+    return _with_dim(yearly, g.dim_customers, "customer_key", ["country"]).groupBy("country", "year").agg(
+        _sum("sales").alias("total_sales"), F.count("customer_key").alias("customers")
     )
 
 
@@ -257,11 +263,12 @@ def build_shipping_performance(g: Gold) -> DataFrame:
 
 
 def build_sales_by_gender_marital(g: Gold) -> DataFrame:
-    f = _with_dim(g.fact_sales, g.dim_customers, "customer_key", ["gender", "marital_status"])
-    return f.groupBy("gender", "marital_status").agg(
-        F.countDistinct("customer_key").alias("customers"),
-        _sum("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).alias("lines"),
+    """Lines are summed per customer before they meet the dimension."""
+    spend = g.fact_sales.groupBy("customer_key").agg(_sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("n"))
+    return _with_dim(spend, g.dim_customers, "customer_key", ["gender", "marital_status"]).groupBy("gender", "marital_status").agg(
+        F.count("customer_key").alias("customers"),
+        _sum("sales").alias("total_sales"),
+        _sum("n").alias("lines"),
     )
 
 
@@ -316,11 +323,11 @@ def build_product_cost_changes(silver_prd: DataFrame) -> DataFrame:
 COST_BANDS = [(99, "below 100"), (500, "100-500"), (1000, "500-1000")]
 
 
-def build_product_cost_bands(g: Gold) -> DataFrame:
+def build_product_cost_bands(products: DataFrame) -> DataFrame:
     cost = F.col("cost")
     band = F.when(cost < 100, COST_BANDS[0][1]).when(cost <= 500, COST_BANDS[1][1])
     band = band.when(cost <= 1000, COST_BANDS[2][1]).otherwise("above 1000")
-    return g.dim_products.groupBy("catagory", band.alias("cost_band")).agg(
+    return products.groupBy("catagory", band.alias("cost_band")).agg(
         F.count(F.lit(1)).alias("products")
     )
 
@@ -359,9 +366,12 @@ order_totals = _report(build_order_totals)
 shipping_performance = _report(build_shipping_performance)
 sales_by_gender_marital = _report(build_sales_by_gender_marital)
 customer_age_bands = _report(build_customer_age_bands, needs_as_of=True)
-product_cost_bands = _report(build_product_cost_bands)
 sales_by_product_line_year = _report(build_sales_by_product_line_year)
 
 
+def product_cost_bands(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return build_product_cost_bands(dim_products(spark, source_dir, as_of))
+
+
 def product_cost_changes(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return build_product_cost_changes(silver_table(spark, source_dir, "crm_prd_info", as_of))

@@ -7,6 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sprocket import schemas
+from sprocket.operators import distinct_estimate
 from sprocket.plans import approximate, profile, reports, silver
 from sprocket.plans.gold import gold_from_source
 from sprocket.sources import read_bronze
@@ -92,3 +94,23 @@ def test_sample_by_year_is_a_subset_near_target(spark, sf001):
 
 def test_reports_module_has_no_estimates():
     assert not hasattr(reports, "approx_customers_by_month")
+
+
+def test_distinct_estimate_at_small_counts(spark):
+    # Made-up groups of 1 to 5,000 distinct values, each value twice, beside NULL and empty text.
+    sizes = [1, 2, 20, 300, 5000]
+    rows = spark.range(10_000).select(F.explode(F.array(*map(F.lit, sizes))).alias("n"), "id").where("id < 2 * n")
+    found = rows.withColumn("v", (F.col("id") % F.col("n")).cast("string"))
+    for r in found.groupBy("n").agg(distinct_estimate("v").alias("est")).collect():
+        assert abs(r["est"] - r["n"]) <= 0.05 * r["n"]
+    odd = spark.createDataFrame([(None,), ("",), ("a",)], "v string")
+    assert odd.agg(distinct_estimate("v")).first()[0] == 2
+    assert odd.where("v is null").agg(distinct_estimate("v")).first()[0] == 0
+
+
+def test_profile_tells_times_below_one_second_apart(spark):
+    # Made-up product versions a tenth of a second apart.
+    rows = spark.sql("select timestamp_ntz'2024-01-01 00:00:00.1' t union all select timestamp_ntz'2024-01-01 00:00:00.2'")
+    table = rows.select(*[(F.col("t") if k == "timestamp_ntz" else F.lit(None).cast(k)).alias(c) for c, k in schemas.BRONZE["crm_prd_info"]])
+    for found, name in ((profile.profile_table, "distinct_values"), (profile.estimate_table, "distinct_est")):
+        assert {r["column_name"]: r[name] for r in found(table, "crm_prd_info").collect()}["prd_start_dt"] == 2

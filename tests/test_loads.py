@@ -5,14 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sprocket import schemas
 from sprocket.plans import gold_sql, loads, loads_sql, silver_sql
-from sprocket.plans.silver import silver_crm_cust_info
+from sprocket.plans.gold import build_gold, flat_sales
+from sprocket.plans.silver import CLEANSERS, silver_crm_cust_info
 from sprocket.plans.warehouse import LoadError, Warehouse
+from sprocket.sources import read_table
+from sprocket.sources.extract import accepted_rows
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 ORACLE = [
@@ -188,3 +192,17 @@ def test_failed_gold_publish_keeps_the_old_keys(spark, scratch):
     with pytest.raises(Exception):
         wh.write_all("gold", {"one": spark.range(9), "two": broken})
     assert wh.table("gold", "one").count() == wh.table("gold", "two").count() == 3
+
+
+def test_extract_lines_reach_gold(spark, sf0001):
+    lines = read_table(spark, sf0001, "extract_lines").unionByName(read_table(spark, sf0001, "extract_updates"))
+    given, wh = loads.given_bronze(spark, sf0001), loads.new_warehouse(spark)
+    found = loads.run_extracts_to_gold(wh, given, lines)
+    bronze = {t: given[t].unionByName(accepted_rows(lines, t)) for t in schemas.TABLE_ORDER}
+    want = build_gold({t: CLEANSERS[t](bronze[t]) for t in schemas.TABLE_ORDER})
+    assert Counter(rows_of_spark(flat_sales(found))) == Counter(rows_of_spark(flat_sales(want)))
+    assert wh.table("bronze", "load_log").where("layer = 'bronze' and status = 'ok' and seconds is null").isEmpty()
+    # Silver rows added later show in gold at once.
+    before = found.fact_sales.count()
+    wh.append("silver", "crm_sales_details", wh.table("silver", "crm_sales_details").limit(1))
+    assert loads.current_gold(wh).fact_sales.count() > before

@@ -43,7 +43,7 @@ def test_surrogate_keys_are_gap_free_and_ordered(spark, rows, parts):
 def test_salted_lookup_equals_plain_join(spark, probe, lookup):
     p = spark.createDataFrame([(k, i) for i, k in enumerate(probe)], "k INT, line INT")
     d = spark.createDataFrame([(k, f"v{i}") for i, k in enumerate(lookup)], "dk INT, v STRING")
-    salted = lookup_join(p, F.col("k"), d, "dk", force_shuffle=True, buckets=3)
+    salted = lookup_join(p, F.col("k"), d, "dk", force_shuffle=True)
     plain = p.join(d, p["k"] == d["dk"], "left")
     assert Counter(map(tuple, salted.select("k", "line", "dk", "v").collect())) == Counter(
         map(tuple, plain.select("k", "line", "dk", "v").collect())

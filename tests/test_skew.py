@@ -19,7 +19,7 @@ def test_hot_customer_is_spread_over_partitions(spark):
     customers = spark.range(100, 600).select(F.col("id").alias("cid"), (F.col("id") * 10).alias("customer_key"))
     customers = customers.unionByName(spark.createDataFrame([(7, 70)], "cid BIGINT, customer_key BIGINT"))
     assert 7 in hot_keys(lines, F.col("cust"))
-    joined = lookup_join(lines, F.col("cust"), customers, "cid", force_shuffle=True, buckets=16)
+    joined = lookup_join(lines, F.col("cust"), customers, "cid", force_shuffle=True)
     # At this size adaptive execution would broadcast and coalesce; keep the shuffle join visible.
     saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
