@@ -8,6 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sprocket.operators import hot_keys, lookup_join
+from sprocket.plans.gold import build_fact_sales
+from sprocket.plans.silver import silver_table
 
 
 def test_hot_customer_is_spread_over_partitions(spark):
@@ -34,3 +36,12 @@ def test_hot_customer_is_spread_over_partitions(spark):
     plain = lines.join(customers, lines["cust"] == customers["cid"], "left")
     cols = ["line", "cust", "cid", "customer_key"]
     assert Counter(map(tuple, joined.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))
+
+
+def test_forced_shuffles_read_sales_once(spark, sf0001):
+    sales = silver_table(spark, sf0001, "crm_sales_details")
+    products = spark.createDataFrame([("P1", 1)], "product_number string, product_key int")
+    customers = spark.createDataFrame([(11000, 1)], "customer_id long, customer_key int")
+    fact = build_fact_sales(sales, products, customers, force_shuffle=True)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
