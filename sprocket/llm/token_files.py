@@ -8,7 +8,9 @@ blocks gives the position of each file's first token in the corpus.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,37 +21,77 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sprocket.llm import simple8b
-from sprocket.llm.words import bounded_slices
+from sprocket.llm.words import bounded_slices, text_bytes
 
 BLOCK_SCHEMA = "file_no int, block_no int, start long, doc_ids array<long>, n_tokens array<int>, words binary"
 READ_SCHEMA = "doc_id long, start long, ids binary"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 23
 MEMO_ENTRIES = 1_000_000
 
-# A run of white space (as Unicode defines it) and the visible characters after
-# it. The tokenizer's pieces never reach across the start of such a run.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Kinds of bytes: ASCII white space, signs, and letters with digits.
+_SPACE, _SIGN, _LETTER = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+for _kind, _pattern in ((_SPACE, rb"[\t-\r ]"), (_SIGN, rb"[!-/:-@\[-`{-~]"), (_LETTER, rb"[0-9A-Za-z]")):
+    _KINDS[[b for b in range(256) if re.fullmatch(_pattern, bytes([b]))]] = _kind
+# First bytes of the characters among which Unicode has more white space, by
+# their length in bytes.
+_TWO, _THREE = 0xC2, (0xE1, 0xE2, 0xE3)
 
 
 @lru_cache(2)
 def load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and a memo of the ids of text runs."""
+    """The tokenizer and a memo of the ids of text runs. The tokenizer uses one
+    thread, as Spark runs a task on each core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return tokenizer, {}
 
 
-def encode_texts(texts: list[str], path: str) -> list[np.ndarray]:
-    """The ids of whole texts. Every distinct run is encoded once and reused."""
+def piece_ends(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text that the tokenizer's pieces never reach across: where
+    ASCII white space follows a visible character, or an ASCII sign a letter or
+    digit. Some places after characters that may be wide white space are missing.
+    """
+    kinds = _KINDS[data]
+    before, after = kinds[:-1], kinds[1:]
+    spaces = np.flatnonzero((after == _SPACE) & (before != _SPACE)) + 1
+    wide = (data[np.maximum(spaces - 2, 0)] == _TWO) | np.isin(data[np.maximum(spaces - 3, 0)], _THREE)
+    spaces = spaces[~(wide & (data[spaces - 1] >= 128))]
+    return np.concatenate([spaces, np.flatnonzero((after == _SIGN) & (before == _LETTER)) + 1])
+
+
+def encode_runs(runs: list[str], path: str) -> list[bytes]:
+    """The packed ids of each run. Runs are remembered for later calls."""
     tokenizer, memo = load_tokenizer(path)
     if len(memo) > MEMO_ENTRIES:
         memo.clear()
-    runs = [_RUN.findall(text) for text in texts]
-    new = list({run for text in runs for run in text if run not in memo})
+    new = [run for run in runs if run not in memo]
     for run, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        memo[run] = np.array(coded.ids, np.uint32).tobytes()
-    return [np.frombuffer(b"".join([memo[run] for run in text]), np.uint32) for text in runs]
+        memo[run] = array("I", coded.ids).tobytes()
+    return [memo[run] for run in runs]
+
+
+def encode_texts(column: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole texts, each with `end_id` after it, in one array, and the
+    number of ids of each text. Every distinct run between the ends of pieces is
+    encoded once."""
+    data, offsets = text_bytes(column)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[piece_ends(data)] = True
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    coded = encode_runs(runs.dictionary.to_numpy(zero_copy_only=False).tolist(), path)
+    known = np.frombuffer(b"".join(coded), np.uint32)
+    counts = np.array([len(x) // 4 for x in coded], np.int64)
+    starts = np.cumsum(counts) - counts
+    codes = runs.indices.to_numpy()
+    lengths = counts[codes]
+    ends = np.append(0, np.cumsum(lengths))
+    ids = known[np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
+    text_ends = ends[np.searchsorted(cuts, offsets)]
+    return np.insert(ids, text_ends[1:], end_id), np.diff(text_ends) + 1
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str, id_column: str = "doc_id", text: str = "text") -> None:
@@ -69,11 +111,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
         start = block_no = 0
         for batch in batches:
             for part in bounded_slices(batch, "text", BLOCK_BYTES):
-                end = np.array([end_id], np.uint32)
-                coded = encode_texts([x or "" for x in part.column("text").to_pylist()], tokenizer_path)
-                ids = np.concatenate([x for own in coded for x in (own, end)])
-                counts = [len(x) + 1 for x in coded]
-                row = {"file_no": TaskContext.get().partitionId(), "block_no": block_no, "start": start, "doc_ids": part.column("doc_id").to_pylist(), "n_tokens": counts, "words": simple8b.encode(ids).tobytes()}
+                ids, counts = encode_texts(part.column("text"), tokenizer_path, end_id)
+                row = {"file_no": TaskContext.get().partitionId(), "block_no": block_no, "start": start, "doc_ids": part.column("doc_id").to_pylist(), "n_tokens": counts.tolist(), "words": simple8b.encode(ids).tobytes()}
                 yield pa.RecordBatch.from_pylist([row], _BLOCK_ARROW)
                 start, block_no = start + len(ids), block_no + 1
 
