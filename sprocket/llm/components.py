@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.settings import ensure_checkpoint_dir
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of finished steps.
+
+    It does so once the driver's JVM has collected the objects that name them,
+    which may otherwise happen long after the disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` (the smallest node reachable) for all linked nodes.
 
@@ -27,4 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         handed = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = handed.union(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        del both, least, handed
+        release_finished(links.sparkSession)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

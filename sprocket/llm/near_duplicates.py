@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprocket.llm.components import connected_components
+from sprocket.llm.components import connected_components, release_finished
 from sprocket.llm.words import SPACED, bounded_slices, mix, shingle_hashes, words
 from sprocket.settings import ensure_checkpoint_dir
 
@@ -137,16 +137,16 @@ def _compare_rows(percent: int):
 
 
 def _compare_blocks(percent: int):
-    """Links between the members of two blocks, but for those in the same part."""
+    """Parts that links between the members of two blocks connect."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column("outer"), batch.column("member")):
                 left, right = left.values, right.values
-                a, b = left.field("node").to_numpy(), right.field("node").to_numpy()
+                parts_a, parts_b = left.field("part").to_numpy(), right.field("part").to_numpy()
                 size_a, size_b = (x.field("shingles").to_numpy()[s] for x, s in ((left, (slice(None), None)), (right, (None, slice(None)))))
                 close = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
-                apart = left.field("part").to_numpy()[:, None] != right.field("part").to_numpy()[None, :]
+                apart = parts_a[:, None] != parts_b[None, :]
                 rows, columns = np.nonzero(close & apart)
                 found = likely(_signatures(left.field("signature").to_pylist()), _signatures(right.field("signature").to_pylist()), rows, columns, percent)
                 rows, columns = rows[found], columns[found]
@@ -154,10 +154,8 @@ def _compare_blocks(percent: int):
                     shared = shared_counts(left.field("shingle_set").to_pylist(), right.field("shingle_set").to_pylist())[rows, columns]
                     linked = 100 * shared >= percent * (size_a[rows, 0] + size_b[0, columns] - shared)
                     rows, columns = rows[linked], columns[linked]
-                    # One link to each other part is enough for a node.
-                    _, first = np.unique(np.stack([rows, right.field("part").to_numpy()[columns]]), axis=1, return_index=True)
-                    rows, columns = rows[first], columns[first]
-                yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[columns])], names=["a", "b"])
+                joined = np.unique(np.stack([parts_a[rows], parts_b[columns]]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(joined[0]), pa.array(joined[1])], names=["a", "b"])
 
     return run
 
@@ -223,7 +221,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
 
 
 def _around_centres(members: DataFrame, centres: DataFrame, part: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links of nodes that share a bucket but aren't in its centre's part."""
+    """Pairs (a, b) of parts with linked nodes that share a bucket, at least one
+    of them outside the part of its centre."""
     placed = members.join(part, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
     centred = centres.join(part.withColumnRenamed("node", "centre"), "centre", "left").select("bucket", F.coalesce("component", "centre").alias("around"))
     near = placed.join(centred, "bucket").select("around", "node", "part").distinct()
@@ -235,7 +234,7 @@ def _around_centres(members: DataFrame, centres: DataFrame, part: DataFrame, nod
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(f"{name}_count") / BLOCK))
-        return rows.groupBy("around", block.alias("block")).agg(F.collect_list(F.struct("node", "part", "shingles", "signature", "shingle_set")).alias(name)).drop("block")
+        return rows.groupBy("around", block.alias("block")).agg(F.collect_list(F.struct("part", "shingles", "signature", "shingle_set")).alias(name)).drop("block")
 
     blocks = packed(near.where("part <> around"), "outer").join(packed(near, "member"), "around")
     return blocks.select("outer", "member").mapInArrow(_compare_blocks(percent), "a long, b long").distinct().checkpoint()
@@ -273,14 +272,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     links = _confirmed(pairs, nodes, texts, shingle_words, similarity_percent)
     part = connected_components(links)
 
-    rest = _around_centres(members, centres, part, nodes, texts, shingle_words, similarity_percent)
-    if not rest.isEmpty():
-        part = connected_components(links.union(rest))
-
-    named = nodes.select("node", "id").join(part, "node").select("component", "id", "node")
-    groups = named.join(named.groupBy("component").agg(F.min("id").alias("group_id")), "component").select("node", "group_id", F.col("component").alias("group"))
-    alone = nodes.join(part, "node", "left_anti").select("node", F.col("id").alias("group_id"), F.col("node").alias("group"))
-    return sketches.join(groups.union(alone), "node", "left").select(F.col("id").alias(id_column), "key", "shingles", F.coalesce("group_id", "id").alias("group_id"), "group")
+    release_finished(docs.sparkSession)
+    merged = connected_components(_around_centres(members, centres, part, nodes, texts, shingle_words, similarity_percent))
+    merged = merged.select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    named = nodes.join(part, "node", "left").select("node", "id", F.coalesce("component", "node").alias("part"))
+    named = named.join(merged, "part", "left").select("node", "id", F.coalesce("whole", "part").alias("group"))
+    groups = named.join(named.groupBy("group").agg(F.min("id").alias("group_id")), "group").select("node", "group_id", "group")
+    return sketches.join(groups, "node", "left").select(F.col("id").alias(id_column), "key", "shingles", F.coalesce("group_id", "id").alias("group_id"), "group")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
