@@ -23,18 +23,17 @@ def _choices(ids: np.ndarray) -> np.ndarray:
     left = LANE - np.arange(total) % LANE
     left = np.minimum(left, total - np.arange(total))
     chosen = np.full(total, ESCAPE, np.uint8)
+    # The most bits that any of the next `span` ids takes, for growing spans.
+    bits, span = np.frexp(ids.astype(np.float64))[1].astype(np.uint8), 1
     for selector in range(len(COUNTS) - 1, -1, -1):
         count, width = COUNTS[selector], WIDTHS[selector]
         if count > total:
             break
-        wide = np.zeros(total + 1, np.int32)
-        np.cumsum(ids >> np.uint32(width) != 0, out=wide[1:])
-        fits = np.zeros(total, bool)
-        fits[: total - count + 1] = wide[count:] == wide[: total - count + 1]
-        fits &= left >= count
+        bits, span = np.maximum(bits[: total - count + 1], bits[count - span :]), count
+        fits = (bits <= width) & (left[: len(bits)] >= count)
         if not fits.any():
             break
-        chosen[fits] = selector
+        chosen[: len(bits)][fits] = selector
     return chosen
 
 
