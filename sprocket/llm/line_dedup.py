@@ -1,94 +1,170 @@
-"""Removal of passages that repeat earlier ones line by line.
-
-Winnowing finds the repeats. A gram is a run of whole lines with at least
-`min_words` words. Each stretch of `sure_words` words keeps the gram of least
-hash as a fingerprint, so any two equal passages of that length have one in
-common, however they are placed. Each fingerprint is linked to its first
-occurrence only; the match is extended line by line both ways, and the later
-run goes.
+"""Removal of passages that repeat earlier ones, word by word.
+
+Fingerprints find the repeats. Each is the hash of `min_words` words from an
+anchor on. Anchors are words chosen by their own hash, and every word that has
+no such word closely before it. So equal passages of `sure_words` words have an
+anchor in common wherever they stand in their lines, and the fingerprints of a
+repeated passage leave no gap. Each fingerprint is linked to its first
+occurrence only; the match is extended word by word at both ends, and the later
+passage goes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprocket.llm.components import release_finished
 from sprocket.settings import ensure_checkpoint_dir
 
 MIN_WORDS = 25
 SURE_WORDS = 50
+# One word in so many is an anchor by its hash; a power of two.
+ANCHOR_EVERY = 8
+SPACES = " \t\n\x0b\f\r"
 
 
 def _document(id_column: str, text: str) -> Column:
     return F.xxhash64(F.col(id_column), F.col(text))
 
 
-def numbered_lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Every line that isn't blank, by hash: its document, its place among such
-    lines and among all lines, its words, and the words before it."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACES)), r"\s+"), lambda word: F.xxhash64(word))
+
+
+def anchors(hashes: Column, step: int) -> Column:
+    """The places of anchors: words chosen by their hash, and all words without
+    a chosen one among the `step - 1` before them."""
+    chosen = F.transform(hashes, lambda h, at: F.when(h.bitwiseAND(ANCHOR_EVERY - 1) == 0, at))
+    chosen = F.concat(F.array(F.lit(-step)), F.array_compact(chosen), F.array(F.size(hashes)))
+
+    def with_rest(places: Column) -> Column:
+        def until_next(at: Column, k: Column) -> Column:
+            after = F.get(places, k + 1)
+            return F.when(after - at > step, F.concat(F.array(at), F.sequence(at + step, after - 1))).otherwise(F.array(at))
+
+        return F.flatten(F.transform(places, until_next))
+
+    return _once(chosen, with_rest)
 
-    def hashed(line: Column) -> Column:
-        line = F.btrim(line, F.lit(" \t\r"))
-        gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-        return F.struct(F.xxhash64(line).alias("hash"), F.when(line == "", 0).otherwise(gaps + 1).alias("words"))
 
-    lines = F.transform(F.split(text, "\n"), hashed)
-    each = docs.where(F.length(text) > 0).select(_document(id_column, text).alias("doc"), F.col(id_column).alias("id"), lines.alias("lines"))
-    each = each.groupBy("doc").agg(F.first("id").alias("id"), F.first("lines").alias("lines"))
-    placed = each.select("doc", "id", F.posexplode("lines").alias("at", "line")).select("doc", "id", "at", "line.*").where("words > 0")
+def fingerprints(docs: DataFrame, id_column: str, text: str, min_words: int, sure_words: int) -> DataFrame:
+    """The fingerprints of each document, by the word where they begin."""
+    step = min(min_words, sure_words - min_words + 1)
+
+    def marks(hashes: Column) -> Column:
+        whole = F.filter(anchors(hashes, step), lambda at: (at >= 0) & (at + min_words <= F.size(hashes)))
+        return F.transform(whole, lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, min_words)).alias("gram"), at.alias("at")))
+
+    found = docs.where(F.length(text) > 0).select(_document(id_column, text).alias("doc"), F.col(id_column).alias("id"), F.explode(_once(word_hashes(F.col(text)), marks)).alias("mark"))
+    return found.select("doc", "id", "mark.*")
+
+
+def repeated_spans(found: DataFrame, min_words: int) -> DataFrame:
+    """The spans of words that linked fingerprints cover without a gap: a row for
+    the first and the last fingerprint of each, with its first occurrence."""
+    first = found.groupBy("gram").agg(F.min(F.struct("id", "doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = found.join(first.select("gram", "first"), "gram").where("doc <> first.doc or at <> first.at")
+    links = links.select("doc", "at", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")).distinct()
     order = Window.partitionBy("doc").orderBy("at")
-    before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return placed.select("*", before.alias("start"), F.row_number().over(order).alias("line"))
-
-
-def fingerprints(lines: DataFrame, min_words: int, sure_words: int) -> DataFrame:
-    """The winnowed grams of each document, by the line where they begin."""
-    ahead = Window.partitionBy("doc").orderBy("start")
-    gram = ahead.rangeBetween(0, min_words - 1)
-    whole = F.max(F.col("start") + F.col("words")).over(gram) - F.col("start") >= min_words
-    grams = lines.select("doc", "id", "line", "start", F.when(whole, F.xxhash64(F.collect_list("hash").over(gram))).alias("gram"))
-    chosen = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line"))).over(ahead.rangeBetween(0, sure_words - min_words))
-    grams = grams.select("doc", "id", "start", chosen.alias("least"))
-    last = F.lag("least").over(ahead)
-    return grams.select("doc", "id", "least", last.alias("last")).where("least is not null and not least <=> last").select("doc", "id", "least.*")
-
-
-def repeated_runs(lines: DataFrame, min_words: int, sure_words: int) -> DataFrame:
-    """The runs of lines to remove: one row per document with their first and
-    last places among all lines."""
-    found = fingerprints(lines, min_words, sure_words)
-    first = found.groupBy("gram").agg(F.min(F.struct("id", "doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = found.join(first.select("gram", "first"), "gram").where("doc <> first.doc or line <> first.line")
-    links = links.select("doc", F.col("first.doc").alias("source"), (F.col("line") - F.col("first.line")).alias("shift")).distinct()
-    own = links.join(lines.select("doc", "line", "at", "hash", "words"), "doc")
-    theirs = lines.select(F.col("doc").alias("source"), (F.col("line")).alias("source_line"), "hash")
-    same = own.withColumn("source_line", F.col("line") - F.col("shift")).join(theirs, ["source", "source_line", "hash"])
-    match = ["doc", "source", "shift"]
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*match).orderBy("line"))
-    runs = same.select(*match, "at", "words", run.alias("run")).groupBy(*match, "run").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("words").alias("words"))
-    return runs.where(F.col("words") >= min_words).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    begins = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
+    ends = F.coalesce(F.lead("at").over(order) - F.col("at") > min_words, F.lit(True))
+    outer = links.select("*", begins.alias("begins"), ends.alias("ends")).where("begins or ends")
+    last = F.when(F.col("ends"), F.col("at")).otherwise(F.lead("at").over(order)) + min_words - 1
+    return outer.select("doc", "at", "source", "source_at", last.alias("last"))
+
+
+def with_surroundings(spans: DataFrame, docs: DataFrame, id_column: str, text: str, min_words: int) -> DataFrame:
+    """The spans of each document, with the hashes of the words before (nearest
+    first) and after their first occurrence."""
+    asked = spans.select("source", "source_at").distinct().groupBy("source").agg(F.collect_list("source_at").alias("places"))
+    texts = docs.select(_document(id_column, text).alias("source"), F.col(text).alias("text"))
+
+    def around(hashes: Column) -> Column:
+        def at_place(at: Column) -> Column:
+            before = F.reverse(F.slice(hashes, F.greatest(at - min_words, F.lit(0)) + 1, F.least(at, F.lit(min_words))))
+            return F.struct(at.alias("source_at"), before.alias("before"), F.slice(hashes, at + min_words + 1, min_words).alias("after"))
+
+        return F.transform("places", at_place)
+
+    known = texts.join(asked, "source").select("source", F.explode(_once(word_hashes(F.col("text")), around)).alias("known")).select("source", "known.*")
+    known = known.groupBy("source", "source_at").agg(F.first("before").alias("before"), F.first("after").alias("after"))
+    return spans.join(known, ["source", "source_at"]).groupBy("doc").agg(F.collect_list(F.struct("at", "last", "before", "after")).alias("spans"))
+
+
+def extended(spans: Column, hashes: Column, min_words: int) -> Column:
+    """The first and last words of the spans, grown as far as the words around
+    them are those of the first occurrence, and merged where they meet."""
+
+    def equal(theirs: Column, place: Callable[[Column], Column]) -> Column:
+        same = F.transform(theirs, lambda h, k: F.coalesce(F.get(hashes, place(k)) == h, F.lit(False)))
+        return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
+
+    def grown(span: Column) -> Column:
+        at = span["at"]
+        right = at + min_words
+        return F.struct((at - equal(span["before"], lambda k: at - 1 - k)).alias("first"), F.greatest(span["last"], right - 1 + equal(span["after"], lambda k: right + k)).alias("last"))
+
+    def merge(done: Column, span: Column) -> Column:
+        top = F.get(done, F.size(done) - 1)
+        longer = F.struct(top["first"].alias("first"), F.greatest(top["last"], span["last"]).alias("last"))
+        meets = F.coalesce(span["first"] <= top["last"] + 1, F.lit(False))
+        return F.when(meets, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(F.transform(spans, grown)), F.lit([]).cast("array<struct<first:int,last:int>>"), merge)
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without these spans of words. Between what stood before and after
+    one, the white space before it stays if it breaks the line, else that after it."""
+
+    def joined(pieces: Column) -> Column:
+        def rest(span: Column, k: Column) -> Column:
+            until = F.coalesce(F.get(spans, k + 1)["first"], F.size(pieces))
+            after = F.array_join(F.slice(pieces, span["last"] + 2, F.greatest(until - span["last"] - 1, F.lit(0))), "")
+            space = F.regexp_extract(F.get(pieces, span["first"]), r"^\s*", 0)
+            bare = F.ltrim(after, F.lit(SPACES))
+            return F.when(span["first"] == 0, bare).when((after != "") & F.contains(space, F.lit("\n")), F.concat(space, bare)).otherwise(after)
+
+        return F.concat(F.array_join(F.slice(pieces, 1, spans[0]["first"]), ""), F.array_join(F.transform(spans, rest), ""))
+
+    # Each piece is a word with the white space before it.
+    return _once(F.split(text, r"(?<=\S)(?=\s)"), joined)
+
+
+def _line_count(text: Column) -> Column:
+    return F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1)
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
     """The rows of `docs` without later repeats of passages, and a column
-    `dropped_lines` with the number of lines removed from each.
-
-    A passage is a run of lines, compared without spaces at their ends. It goes
-    from a text if a document of smaller id, or an earlier place in the same
-    text, has it too; every removed line stays in the corpus once. Passages of
-    `sure_words` words are always found, those under `min_words` never removed.
-    Null and empty texts stay as they are. Rows that repeat both id and text
-    count as one document and are treated alike. Null ids sort first. A column
-    named `dropped_lines` is replaced.
+    `dropped_lines` with the number of lines that each has lost.
+
+    A passage is a run of words, whatever the white space between them; it may
+    begin and end inside a line. It goes from a text if a document of smaller
+    id, or an earlier place in the same text, has it too; every removed word
+    stays in the corpus once. Passages of `sure_words` words are always found,
+    those under `min_words` never removed. Null and empty texts stay as they
+    are. Rows that repeat both id and text count as one document and are treated
+    alike. Null ids sort first. A column named `dropped_lines` is replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = numbered_lines(docs, id_column, text).checkpoint()
-    runs = repeated_runs(lines, min_words, sure_words)
+    spans = repeated_spans(fingerprints(docs, id_column, text, min_words, sure_words), min_words).checkpoint()
+    release_finished(docs.sparkSession)
+    spans = with_surroundings(spans, docs, id_column, text, min_words).checkpoint()
+    release_finished(docs.sparkSession)
     columns = [c for c in docs.columns if c != "dropped_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), _document(id_column, text).alias("doc"))
-    parts = F.split(F.col("row")[text], "\n")
-    left = F.filter(parts, lambda _, at: ~F.exists("runs", lambda run: at.between(run["first"], run["last"])))
-    joined = rows.join(runs, "doc", "left").withColumn("left", F.when(F.col("runs").isNotNull(), left))
-    dropped = F.coalesce(F.size(parts) - F.size("left"), F.lit(0)).alias("dropped_lines")
-    kept = F.coalesce(F.array_join("left", "\n"), F.col("row")[text])
-    return joined.select(*((kept if c == text else F.col("row")[c]).alias(c) for c in columns), dropped)
+    old = F.col("row")[text]
+    removed = _once(word_hashes(old), lambda hashes: extended(F.col("spans"), hashes, min_words))
+    left = F.when(F.col("spans").isNotNull(), _once(removed, lambda found: without_spans(old, found)))
+    joined = rows.join(spans, "doc", "left").select("row", F.coalesce(left, old).alias("left"))
+    dropped = F.coalesce(_line_count(old) - _line_count(F.col("left")), F.lit(0)).alias("dropped_lines")
+    return joined.select(*((F.col("left") if c == text else F.col("row")[c]).alias(c) for c in columns), dropped)

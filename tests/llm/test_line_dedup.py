@@ -24,3 +24,15 @@ def test_every_long_passage_is_found_wherever_it_stands(spark):
     rows = [(i, "\n".join([*(words(f"{i}a{j}", 3 + j) for j in range(i)), passage, words(f"{i}b", 5)])) for i in range(12)]
     found = dedup(spark, rows)
     assert sum(text.count(passage) for _, text, _ in found) == 1 and sorted(n for *_, n in found) == [0] + [7] * 11
+
+
+def test_passages_inside_lines_go_to_the_word(spark):
+    words = lambda name, k: " ".join(f"{name}{i}" for i in range(k))
+    passage = words("p", 50)
+    rows = [(0, f"{words('a', 9)} {passage} {words('b', 9)}"), (1, f"c d {passage} e f\ng"), (2, f"h\n{passage.replace(' p30 ', chr(10) + 'p30 ')} i"), (3, f"j {passage}")]
+    assert dedup(spark, rows) == {rows[0] + (0,), (1, "c d e f\ng", 0), (2, "h\ni", 1), (3, "j", 0)}
+
+
+def test_the_same_word_again_and_again_stays_once(spark):
+    rows = [(i, f"x{i} " + "same " * 60 + f"y{i}") for i in range(3)] + [(9, "other " * 60)]
+    assert {(i, " ".join(text.split())) for i, text, _ in dedup(spark, rows)} == {(0, "x0 same y0"), (1, "x1 y1"), (2, "x2 y2"), (9, "other")}
