@@ -30,8 +30,10 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown", "pond scum
 
 TRAIN_ROWS = 20_000
 STEM = 4
-# A term must occur in this share of the toxic sample, which bounds the lexicon.
+# A term must occur in this share of the toxic sample, or in so many of its
+# documents, which are enough in a large sample: a rare language has no more.
 LEAST_SHARE = 0.01
+ENOUGH = 5
 # Words added to every length, so that one match in a short text isn't decisive.
 EXTRA_WORDS = 20
 # The score at the densest cut between the classes of the sample.
@@ -115,7 +117,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, learnable: Column, rows: int
     counted = sample.mapInPandas(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = (F.col("toxic") + 0.1) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
     weight = F.log(share) - 2 * F.sqrt(1 / F.col("toxic") + 1 / (F.col("clean") + 0.5))
-    strong = counted.where(F.col("toxic") >= max(2.0, LEAST_SHARE * toxic)).select("term", weight.alias("weight")).where("weight > 0.5")
+    strong = counted.where(F.col("toxic") >= min(ENOUGH, max(2.0, LEAST_SHARE * toxic))).select("term", weight.alias("weight")).where("weight > 0.5")
     lexicon = Lexicon({r["term"]: r["weight"] for r in strong.collect()}, exceptions)
     schema = T.StructType.fromDDL("label int, density double")
     scored = sample.mapInPandas(_densities(lexicon, "text", schema), schema).toPandas().sort_values("density", ascending=False)

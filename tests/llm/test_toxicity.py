@@ -34,3 +34,14 @@ def test_without_labels_nothing_is_toxic(tables):
     lexicon = fit_lexicon(docs, labels.limit(0), F.lit(True))
     assert score_toxicity(docs, lexicon).where("toxicity >= 0.7").count() == 0
     assert score_toxicity(docs.limit(0), lexicon).count() == 0
+
+
+def test_learns_insults_of_a_rare_language(spark):
+    # Made-up texts: 8 of 1,008 toxic ones are in another language.
+    docs = [(i, "some plain words " * 5 + ("what a moron" if i < 1000 else "")) for i in range(4000)]
+    docs += [(5000 + i, "nokkur venjuleg orð " * 5 + ("þvílíkur asni" if i < 8 else "")) for i in range(40)]
+    labels = [(i, int(i < 1000 or 5000 <= i < 5008)) for i, _ in docs]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    lexicon = fit_lexicon(df, spark.createDataFrame(labels, "doc_id long, toxic int"), F.lit(True))
+    found = {r.doc_id for r in score_toxicity(df, lexicon).where("toxicity >= 0.7").collect()}
+    assert found == {i for i, toxic in labels if toxic}
