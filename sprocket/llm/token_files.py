@@ -39,13 +39,13 @@ _TWO, _THREE = 0xC2, (0xE1, 0xE2, 0xE3)
 
 
 @lru_cache(2)
-def load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and a memo of the ids of text runs. The tokenizer uses one
-    thread, as Spark runs a task on each core."""
+def load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes], re.Pattern[bytes] | None]:
+    """The tokenizer, a memo of the ids of text runs, and what finds the texts of
+    special tokens. The tokenizer uses one thread, as Spark runs a task on each core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    special = sorted((token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return tokenizer, {}, re.compile(b"|".join(map(re.escape, special))) if special else None
 
 
 def piece_ends(data: np.ndarray) -> np.ndarray:
@@ -63,7 +63,7 @@ def piece_ends(data: np.ndarray) -> np.ndarray:
 
 def encode_runs(runs: list[str], path: str) -> list[bytes]:
     """The packed ids of each run. Runs are remembered for later calls."""
-    tokenizer, memo = load_tokenizer(path)
+    tokenizer, memo, _ = load_tokenizer(path)
     if len(memo) > MEMO_ENTRIES:
         memo.clear()
     new = [run for run in runs if run not in memo]
@@ -79,6 +79,10 @@ def encode_texts(column: pa.Array, path: str, end_id: int) -> tuple[np.ndarray,
     data, offsets = text_bytes(column)
     cut = np.zeros(len(data) + 1, bool)
     cut[piece_ends(data)] = True
+    special = load_tokenizer(path)[2]
+    for found in special.finditer(data) if special else ():
+        # A special token may depend on the characters next to it.
+        cut[found.start() : found.end() + 1] = False
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
