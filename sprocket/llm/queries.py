@@ -3,17 +3,20 @@ operator and returns one digest row per document or result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.llm import byte_bpe, decontaminate, language, line_dedup, near_duplicates, quality, shards, token_files, top_k, toxicity
+from sprocket.llm import byte_bpe, decontaminate, language, line_dedup, mixing, near_duplicates, quality, shards, token_alignment, token_files, top_k, toxicity, vector_codes
 from sprocket.llm.labelled import remainder
-from sprocket.settings import fresh_dir
+from sprocket.operators import broadcast_if_small, surrogate_key
+from sprocket.settings import ensure_checkpoint_dir, fresh_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 QUALITY_AT = 0.3
 TOXIC_AT = 0.7
@@ -105,3 +108,34 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     found = decontaminate.find_items(docs, _read(spark, source_dir, "benchmark")).select("doc_id", "matches.*")
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), _digest(F.col("item_ids")).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def token_links(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common
+    these matches are in all documents."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = token_alignment.align_tokenizers(_read(spark, source_dir, "documents"), *(_tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER, PIECES)), keep=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def vector_codes_with_errors(spark: SparkSession, source_dir: str, scale: int = 4096) -> DataFrame:
+    """Every vector as eight bytes, and how far these are from it."""
+    vectors = _read(spark, source_dir, "embeddings").select("vec_id", "label", top_k.quantised(F.col("embedding"), scale).alias("vector"))
+    coded, books = vector_codes.compress(vectors, "vec_id", "vector")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = coded.checkpoint()
+    labels = broadcast_if_small(coded.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("name"))).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_mix(spark: SparkSession, source_dir: str, weights: int = 3) -> DataFrame:
+    """How many words of every document a mix of all sources takes, if the
+    sources, in order of their names, weigh 1, 2, 3 and so on, again and again."""
+    ensure_checkpoint_dir(spark)
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    docs = _read(spark, source_dir, "documents").select("doc_id", "source", words.alias("size")).checkpoint()
+    sources = surrogate_key(docs.groupBy("source").agg(F.sum("size").alias("source_size")), [F.col("source").asc_nulls_last()], "place")
+    shared = mixing.share_out(sources.withColumn("weight", (F.col("place") - 1) % weights + 1), "source_size", "weight").checkpoint()
+    mixed = mixing.mix(docs, {"source": shared})
+    shared = broadcast_if_small(shared.select(F.col("source").alias("name"), "source_size", "target"))
+    return mixed.join(shared, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
