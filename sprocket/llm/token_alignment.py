@@ -47,22 +47,26 @@ _ID_BITS = 28
 FRAME_PAIRS = 1 << 15
 FAN_IN = 64
 MEMO_ENTRIES = 400_000
+BLOCK_BYTES = 1 << 21
+# Texts are cut into runs before a space or sign after a word. No piece may reach
+# across such a place, nor hold a line break.
+_ACROSS = r"[^▁]▁|[0-9A-Za-z][!-/:-@\[-`{-~]|\n"
+_OTHER_SPACES = np.frombuffer(b"\t\n\x0b\f\r", np.uint8)
 
 DOC = "struct<id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups:string>"
 RUN = "struct<radix:int,pairs:array<binary>,docs:binary>"
 
 
 class Tokenizers(NamedTuple):
-    """Two tokenizers, the bytes of each token of b, the sizes in bytes of both
-    kinds of token, and whether spaces always begin tokens of b."""
+    """Two tokenizers, the bytes of each token of b, and the sizes in bytes of
+    both kinds of token."""
 
     a: Tokenizer
     b: SentencePieceProcessor
     b_bytes: list[bytes]
     a_sizes: np.ndarray
     b_sizes: np.ndarray
-    apart: bool
-    memo: dict
+    memo: dict[str, bytes]
 
 
 @lru_cache(2)
@@ -71,24 +75,28 @@ def load_tokenizers(a_path: str, b_path: str) -> Tokenizers:
     a, b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
     a.encode_special_tokens = True
     pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+    if crossing := [p for i, p in enumerate(pieces) if not (b.is_byte(i) or b.is_control(i) or b.is_unknown(i)) and re.search(_ACROSS, p)]:
+        raise ValueError(f"pieces of {b_path} reach across words, such as {crossing[0]!r}")
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     a_sizes = np.zeros(max(a.get_vocab().values()) + 1, np.int64)
     for token, i in a.get_vocab().items():
         a_sizes[i] = len(token)  # one character stands for each byte
-    apart = not any(re.search("[^▁]▁", p) for p in pieces)
-    return Tokenizers(a, b, b_bytes, a_sizes, np.array([len(x) for x in b_bytes]), apart, {})
+    return Tokenizers(a, b, b_bytes, a_sizes, np.array([len(x) for x in b_bytes]), {})
 
 
-def encode_runs(runs: list[str], t: Tokenizers) -> list[tuple[bytes, bytes | None]]:
-    """The packed ids of both tokenizers for runs that begin with a space; None
-    where the tokens of b don't give back the run. Runs are remembered."""
+def encode_runs(runs: list[str], t: Tokenizers) -> list[bytes]:
+    """For each run the number of its tokens of a, their ids, and those of b, of
+    which there are none if they don't give back the run. Runs are remembered."""
     if len(t.memo) > MEMO_ENTRIES:
         t.memo.clear()
     new = [run for run in runs if run not in t.memo]
-    for run, a, b in zip(new, t.a.encode_batch_fast(new, add_special_tokens=False), t.b.encode([run[1:] for run in new], num_threads=1)):
-        b = b or [t.b.piece_to_id("▁")]  # no space is put before nothing
+    # No piece holds a line break, so what stands before one is cut off again
+    # with it: the space that b puts before every text.
+    skip = len(t.b.encode("\n"))
+    for run, a, b in zip(new, t.a.encode_batch_fast(new, add_special_tokens=False), t.b.encode(["\n" + run for run in new], num_threads=1)):
+        b = b[skip:]
         same = b"".join([t.b_bytes[i] for i in b]) == run.encode()
-        t.memo[run] = array("I", a.ids).tobytes(), array("I", b).tobytes() if same else None
+        t.memo[run] = array("I", [len(a.ids), *a.ids, *(b if same else ())]).tobytes()
     return [t.memo[run] for run in runs]
 
 
@@ -107,9 +115,12 @@ class Aligned(NamedTuple):
     keys: np.ndarray
 
 
-def align_runs(coded: list[tuple[bytes, bytes | None]], t: Tokenizers) -> Aligned:
-    a, b = (np.frombuffer(b"".join(x[side] or b"" for x in coded), np.uint32).astype(np.int64) for side in (0, 1))
-    n_a, n_b = (np.array([len(x[side] or b"") // 4 for x in coded], np.int64) for side in (0, 1))
+def align_runs(coded: list[bytes], t: Tokenizers) -> Aligned:
+    values = np.frombuffer(b"".join(coded), np.uint32).astype(np.int64)
+    start = before(np.array([len(x) for x in coded], np.int64) // 4)
+    n_a = values[start[:-1]]
+    n_b = np.diff(start) - 1 - n_a
+    a, b = values[ranges(start[:-1] + 1, start[:-1] + 1 + n_a)], values[ranges(start[:-1] + 1 + n_a, start[1:])]
     first_a, first_b = before(n_a), before(n_b)
     a_upto, b_upto = before(t.a_sizes[a]), before(t.b_sizes[b])
     # Ends of tokens as places in the joined runs; a run that b can't give back has none of b.
@@ -169,18 +180,16 @@ def align_texts(column: pa.Array, t: Tokenizers) -> tuple[dict[str, pa.Array | n
     of their links."""
     data, offsets = text_bytes(column)
     cut = np.zeros(len(data) + 1, bool)
-    if t.apart:
-        ends = piece_ends(data)
-        cut[ends[data[ends] == 32]] = True
+    ends = piece_ends(data)
+    cut[ends[~np.isin(data[ends], _OTHER_SPACES)]] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     codes = runs.indices.to_numpy()
-    coded = encode_runs(runs.dictionary.to_pylist(), t)
-    known = align_runs(coded, t)
+    known = align_runs(encode_runs(runs.dictionary.to_pylist(), t), t)
 
     bounds = np.searchsorted(cuts, offsets)
-    broken = before(np.array([b is None for _, b in coded], np.int64)[codes])
+    broken = before((known.counts[1] == 0)[codes])
     whole = np.diff(broken[bounds]) == 0
     n_a, n_b, n_links = (np.diff(before(x[codes])[bounds]) * whole for x in known.counts)
     text = known.text.take(pa.array(codes))
@@ -276,7 +285,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, id_column: str =
         number = TaskContext.get().partitionId() << 32
         t = load_tokenizers(a_path, b_path)
         for batch in batches:
-            for part in bounded_slices(batch, "text"):
+            for part in bounded_slices(batch, "text", BLOCK_BYTES):
                 found, runs = align_texts(part.column("text"), t)
                 columns = {"id": part.column("id")} | {name: x if name == "groups" else pa.array(x, pa.int64()) for name, x in found.items()}
                 rows = pa.StructArray.from_arrays([x.cast(pa.string()) if name == "groups" else x for name, x in columns.items()], names=list(columns))
