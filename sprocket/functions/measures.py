@@ -20,6 +20,7 @@ def repaired_sales(sales: Column, qty: Column, price: Column) -> Column:
 
 def repaired_price(sales: Column, qty: Column, price: Column) -> Column:
     """A price of zero or below is negated (0 stays 0); a NULL price becomes raw
-    sales / quantity truncated toward zero, NULL at quantity 0."""
-    quotient = F.call_function("div", sales, F.nullif(qty, F.lit(0))).cast("int")
-    return F.when(price <= 0, -price).when(price.isNull(), quotient).otherwise(price)
+    sales / quantity truncated toward zero, NULL at quantity 0. A value beyond INT
+    can't be stored and becomes NULL."""
+    quotient = F.call_function("div", sales, F.nullif(qty, F.lit(0))).try_cast("int")
+    return F.when(price <= 0, (-price.cast("long")).try_cast("int")).when(price.isNull(), quotient).otherwise(price)

@@ -22,6 +22,7 @@ from sprocket import schemas
 from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import Gold, build_gold, flat_sales
+from sprocket.plans.orders import SALES, batch_lines, given_lines, latest_orders
 from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LAYERS, LoadError, Warehouse, record_report
 from sprocket.settings import TEXT_LIMIT, fresh_dir
@@ -315,11 +316,15 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 
 def run_extracts_to_gold(wh: Warehouse, given: dict[str, DataFrame], lines: DataFrame, as_of=None, max_errors: int | None = None) -> Gold:
     """Load extract lines and the given tables into bronze, silver from those
-    bronze tables, and return gold over silver as it then stands. Rejected lines,
-    load reports and failures are handled as in the single loads."""
+    bronze tables, and return gold over silver as it then stands. An order that is
+    sent again replaces its earlier lines. Rejected lines, load reports and
+    failures are handled as in the single loads."""
     run_load_bronze(wh, lines, max_errors)
     for table, rows in given.items():
-        wh.append("bronze", table, rows)
+        if table != SALES:
+            wh.append("bronze", table, rows)
+    sales = batch_lines(lines, SALES).unionByName(given_lines(given[SALES]))
+    wh.overwrite("bronze", SALES, latest_orders(sales).select(given[SALES].columns))
     run_load_silver(wh, {t: wh.table("bronze", t) for t in schemas.TABLE_ORDER}, as_of)
     return current_gold(wh)
 

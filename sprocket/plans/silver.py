@@ -7,7 +7,9 @@ shuffle, each once, on their key. Rows are stamped with one run timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.functions import (
@@ -32,15 +34,19 @@ from sprocket.sources import read_bronze
 
 _STAMP = "dwh_create_date"
 
+# Records of a customer with equal dates are ranked by these columns.
+CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
 
-def cleanse_cust_info(raw: DataFrame, as_of=None) -> DataFrame:
+def cleanse_cust_info(raw: DataFrame, as_of=None, keep: Sequence[Column] = ()) -> DataFrame:
     """One clean row per customer id: the newest record (NULL dates lose; ties by
-    the remaining columns), names trimmed, marital status and gender decoded."""
+    the remaining columns), names trimmed, marital status and gender decoded.
+    ``keep`` columns of the raw record come last."""
     newest = latest_per_key(
         raw.where(F.col("cst_id").isNotNull()),
         key="cst_id",
         newest="cst_create_date",
-        tiebreak=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
+        tiebreak=CUSTOMER_TIES,
     )
     return newest.select(
         "cst_id",
@@ -51,6 +57,7 @@ def cleanse_cust_info(raw: DataFrame, as_of=None) -> DataFrame:
         decode_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
         as_of_timestamp(as_of).alias(_STAMP),
+        *keep,
     )
 
 
@@ -81,8 +88,9 @@ def cleanse_prd_info(raw: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def cleanse_sales_details(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
+def cleanse_sales_details(raw: DataFrame, as_of=None, strict: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
     """Sales lines with real dates and reconciled measures; every line kept.
+    ``keep`` columns of the raw line come last.
 
     Both repairs read the raw values. A map-only projection: no shuffle."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
@@ -97,6 +105,7 @@ def cleanse_sales_details(raw: DataFrame, as_of=None, strict: bool = False) -> D
         q.alias("sls_quantity"),
         repaired_price(s, q, p).alias("sls_price"),
         as_of_timestamp(as_of).alias(_STAMP),
+        *keep,
     )
 
 

@@ -40,12 +40,14 @@ def read_extract_files(spark: SparkSession, folder: str, pattern: str = "*/*/*.c
 
 def csv_ingest(spark: SparkSession, folder: str, table: str, max_errors: int | None = 10) -> DataFrame:
     """Typed rows of every accepted line of ``table``'s extract files below
-    ``folder``; raises when more than ``max_errors`` lines are rejected."""
+    ``folder``; raises when more than ``max_errors`` lines of one file are rejected."""
     lines = read_extract_files(spark, folder)
     if max_errors is not None:
         rejected = rejected_lines(lines).where(F.col("file_path").isNotNull())
         source = {t: s for s, t in schemas.SOURCE_FILES.items()}[table]
-        n = rejected.where(F.col("file_path").endswith(source)).count()
-        if n > max_errors:
-            raise LoadError(f"{n} rejected lines in {table} extracts", [{"table_name": table, "rejected": n}])
+        files = rejected.where(F.col("file_path").endswith(source)).groupBy("file_path").count().where(F.col("count") > max_errors)
+        # The first ten files are enough to name; more may have failed.
+        if failed := files.orderBy("file_path").limit(10).collect():
+            report = [{"table_name": table, "file_path": r["file_path"], "rejected": r["count"]} for r in failed]
+            raise LoadError(f"more than {max_errors} rejected lines in {', '.join(r['file_path'] for r in report)}", report)
     return accepted_rows(lines, table)

@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sprocket.operators import latest_per_key
-from sprocket.plans.silver import cleanse_cust_info, cleanse_sales_details
+from sprocket.plans.silver import CUSTOMER_TIES, cleanse_cust_info, cleanse_sales_details
 from sprocket.streaming.sources import stream_table
 
-_CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-
 
 def start_sales_to_silver(
     spark: SparkSession, source: str, target: str, checkpoint: str, as_of=None, max_files_per_trigger=None
@@ -106,7 +104,7 @@ def merge_customer_batch(spark: SparkSession, root: str, records: DataFrame, bat
         return
     incoming = records.where(F.col("cst_id").isNotNull())
     merged = incoming if state is None else state.unionByName(incoming)
-    winners = latest_per_key(merged, "cst_id", "cst_create_date", _CUSTOMER_TIEBREAK)
+    winners = latest_per_key(merged, "cst_id", "cst_create_date", CUSTOMER_TIES)
     path = f"{root}/state/batch={batch_id}-{uuid.uuid4().hex[:12]}"
     winners.write.parquet(path)
     spark.createDataFrame([(batch_id, path)], "batch_id BIGINT, state_path STRING").write.mode("append").parquet(

@@ -6,8 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sprocket.plans import orders
+from sprocket.plans.loads import given_bronze, new_warehouse
 from sprocket.settings import fresh_dir
-from sprocket.streaming import jobs
+from sprocket.streaming import jobs, live
 from sprocket.streaming.sources import table_glob
 
 
@@ -37,3 +39,19 @@ def upsert_customers_incremental(spark: SparkSession, source_dir: str, as_of=Non
     query = jobs.start_customer_merge(spark, table_glob(source_dir, "crm_cust_info"), root)
     query.awaitTermination()
     return jobs.current_customers(spark, root, as_of)
+
+
+def live_customer_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Revenue per customer after customer and sales lines of all extract batches
+    streamed into the silver tables."""
+    wh = new_warehouse(spark)
+    wh.ensure()
+    given = given_bronze(spark, source_dir)
+    orders.follow_customers(wh, given[orders.CUSTOMERS], as_of)
+    orders.follow_sales(wh, given[orders.SALES], as_of)
+    progress = fresh_dir(spark, "live-sales")
+    arriving = [table_glob(source_dir, t) for t in ("extract_lines", "extract_updates")]
+    running = [live.start_merge(wh, table, arriving, progress, as_of) for table in live.MERGES]
+    for query in running:
+        query.awaitTermination()
+    return orders.customer_sales(wh)

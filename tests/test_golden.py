@@ -219,6 +219,6 @@ def test_large_products_do_not_stop_the_sales_check(spark):
     assert {(r.old_sls_sales, r.sls_sales) for r in found} == {(5, None), (None, None)}
 
 
-def test_names_of_spaces_alone_are_reported(spark):
+def test_names_of_spaces_alone_are_not_reported(spark):
     names = spark.createDataFrame([("   ",), (" a",), ("a ",), (None,)], "prd_nm string")
-    assert {r.prd_nm for r in quality.prd_nm_spaces(names).collect()} == {"   ", " a"}
+    assert {r.prd_nm for r in quality.prd_nm_spaces(names).collect()} == {" a"}

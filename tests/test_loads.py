@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sprocket import schemas
@@ -199,6 +200,13 @@ def test_extract_lines_reach_gold(spark, sf0001):
     given, wh = loads.given_bronze(spark, sf0001), loads.new_warehouse(spark)
     found = loads.run_extracts_to_gold(wh, given, lines)
     bronze = {t: given[t].unionByName(accepted_rows(lines, t)) for t in schemas.TABLE_ORDER}
+    # Of each order only the lines of its latest batch reach bronze; the given lines are the earliest.
+    batch = F.split("file_path", "/")[0].alias("batch")
+    sent = accepted_rows(lines.withColumn("sent", batch), "crm_sales_details", keep=["sent"]).unionByName(given["crm_sales_details"].withColumn("sent", F.lit("")))
+    latest = F.max("sent").over(Window.partitionBy("sls_ord_num"))
+    sent = sent.withColumn("latest", latest).where("sls_ord_num is null or sent = latest").drop("sent", "latest")
+    assert sent.count() < bronze["crm_sales_details"].count()
+    bronze["crm_sales_details"] = sent
     want = build_gold({t: CLEANSERS[t](bronze[t]) for t in schemas.TABLE_ORDER})
     assert Counter(rows_of_spark(flat_sales(found))) == Counter(rows_of_spark(flat_sales(want)))
     assert wh.table("bronze", "load_log").where("layer = 'bronze' and status = 'ok' and seconds is null").isEmpty()
