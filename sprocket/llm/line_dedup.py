@@ -11,9 +11,10 @@ passage goes.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.llm.components import release_finished
@@ -30,6 +31,13 @@ def _document(id_column: str, text: str) -> Column:
     return F.xxhash64(F.col(id_column), F.col(text))
 
 
+def _release(spark: SparkSession) -> None:
+    """Free the disk that finished steps still hold. Python may keep their frames
+    alive in reference cycles, so it is cleaned up first."""
+    gc.collect()
+    release_finished(spark)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -70,8 +78,12 @@ def fingerprints(docs: DataFrame, id_column: str, text: str, min_words: int, sur
 def repeated_spans(found: DataFrame, min_words: int) -> DataFrame:
     """The spans of words that linked fingerprints cover without a gap: a row for
     the first and the last fingerprint of each, with its first occurrence."""
-    first = found.groupBy("gram").agg(F.min(F.struct("id", "doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = found.join(first.select("gram", "first"), "gram").where("doc <> first.doc or at <> first.at")
+    # Few fingerprints repeat. Only theirs are looked at again, with their places.
+    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = found.join(repeated, "gram").checkpoint()
+    _release(found.sparkSession)
+    first = found.groupBy("gram").agg(F.min(F.struct("id", "doc", "at")).alias("first"))
+    links = found.join(first, "gram").where("doc <> first.doc or at <> first.at")
     links = links.select("doc", "at", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")).distinct()
     order = Window.partitionBy("doc").orderBy("at")
     begins = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
@@ -157,9 +169,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     spans = repeated_spans(fingerprints(docs, id_column, text, min_words, sure_words), min_words).checkpoint()
-    release_finished(docs.sparkSession)
+    _release(docs.sparkSession)
     spans = with_surroundings(spans, docs, id_column, text, min_words).checkpoint()
-    release_finished(docs.sparkSession)
+    _release(docs.sparkSession)
     columns = [c for c in docs.columns if c != "dropped_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), _document(id_column, text).alias("doc"))
     old = F.col("row")[text]
