@@ -11,6 +11,7 @@ raises after recording its report.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from functools import reduce
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sprocket import schemas
 from sprocket.functions import text_length
 from sprocket.operators import broadcast_if_small
-from sprocket.plans.gold import Gold, build_gold, flat_sales
+from sprocket.plans.gold import Gold, build_gold, gold_from_warehouse
 from sprocket.plans.orders import SALES, batch_lines, given_lines, latest_orders
 from sprocket.plans.silver import CLEANSERS
 from sprocket.plans.warehouse import LAYERS, LoadError, Warehouse, record_report
@@ -36,6 +37,18 @@ from sprocket.sources.extract import (
     with_source,
 )
 
+# The property of the gold fact that holds the stamp of the silver it shows.
+STAMP = "silver_stamp"
+
+# Every fact row with the attributes of its customer and product.
+SALES_REPORT_VIEW = """
+SELECT f.order_number, f.order_date, c.customer_number, c.country, p.product_number, p.product_name, p.catagory,
+       f.sales_amount, f.sales_quantity
+FROM {fact_sales} f
+LEFT JOIN {dim_customers} c ON f.customer_key = c.customer_key
+LEFT JOIN {dim_products} p ON f.product_key = p.product_key
+"""
+
 FILE_REPORT = "file_path STRING, target_table STRING, status STRING, rows_loaded BIGINT, rows_rejected BIGINT"
 
 
@@ -213,9 +226,23 @@ def run_append_silver(wh: Warehouse, bronze: dict[str, DataFrame], runs: int = 1
     return {t: wh.table("silver", t).count() for t in schemas.TABLE_ORDER}
 
 
+def silver_stamp(wh: Warehouse) -> str:
+    """Stands for what silver holds now: the files of its tables. Loads, appends
+    and changes of single parts all write new files, so each gives a new stamp."""
+    files = sorted(f for t in schemas.TABLE_ORDER for f in wh.table("silver", t).inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+
+def stamp_gold(wh: Warehouse, stamp: str) -> None:
+    """Note which state of silver the gold tables show."""
+    wh.spark.sql(f"ALTER TABLE {wh.name('gold', 'fact_sales')} SET TBLPROPERTIES ('{STAMP}' = '{stamp}')")
+
+
 def run_publish_gold(wh: Warehouse) -> list[dict]:
     """Rebuild the three gold tables from the current silver tables, all from one
-    numbering. They are switched together, so a failure leaves the old ones."""
+    numbering. They are switched together, so a failure leaves the old ones. The
+    view ``sales_report`` shows them as one flat table."""
+    stamp = silver_stamp(wh)
     silver = {t: wh.table("silver", t) for t in schemas.TABLE_ORDER}
     gold = build_gold(silver)
     start = time.perf_counter()
@@ -223,6 +250,8 @@ def run_publish_gold(wh: Warehouse) -> list[dict]:
     tables = {name: getattr(gold, name) for name in ("dim_customers", "dim_products", "fact_sales")}
     try:
         rows = wh.write_all("gold", tables)
+        stamp_gold(wh, stamp)
+        wh.publish_view("gold", "sales_report", SALES_REPORT_VIEW.format(**{t: wh.name("gold", t) for t in tables}))
     except Exception as exc:
         report = [{"layer": "gold", "table_name": name, "status": "failed", "rows": None, "seconds": time.perf_counter() - start, "error": str(exc).splitlines()[0]} for name in tables]
         record_report(wh, report, run_at)
@@ -330,12 +359,20 @@ def run_extracts_to_gold(wh: Warehouse, given: dict[str, DataFrame], lines: Data
 
 
 def current_gold(wh: Warehouse) -> Gold:
-    """Gold computed from the silver tables of this moment, without publishing."""
-    return build_gold({t: wh.table("silver", t) for t in schemas.TABLE_ORDER})
+    """The gold tables as silver stands at this moment. They are rebuilt if silver
+    has changed since they were written, and read as they are otherwise."""
+    known = None
+    if wh.exists("gold", "fact_sales"):
+        known = {r["key"]: r["value"] for r in wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name('gold', 'fact_sales')}").collect()}.get(STAMP)
+    if known != silver_stamp(wh):
+        run_publish_gold(wh)
+    return gold_from_warehouse(wh)
 
 
 def extracts_to_gold(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Sales as one flat table for reports, after all extract batches went through
     bronze, silver and gold."""
     lines = read_table(spark, source_dir, "extract_lines").unionByName(read_table(spark, source_dir, "extract_updates"))
-    return flat_sales(run_extracts_to_gold(new_warehouse(spark), given_bronze(spark, source_dir), lines, as_of))
+    wh = new_warehouse(spark)
+    run_extracts_to_gold(wh, given_bronze(spark, source_dir), lines, as_of)
+    return wh.table("gold", "sales_report")

@@ -195,7 +195,7 @@ def test_failed_gold_publish_keeps_the_old_keys(spark, scratch):
     assert wh.table("gold", "one").count() == wh.table("gold", "two").count() == 3
 
 
-def test_extract_lines_reach_gold(spark, sf0001):
+def test_extract_lines_reach_gold(spark, sf0001, monkeypatch):
     lines = read_table(spark, sf0001, "extract_lines").unionByName(read_table(spark, sf0001, "extract_updates"))
     given, wh = loads.given_bronze(spark, sf0001), loads.new_warehouse(spark)
     found = loads.run_extracts_to_gold(wh, given, lines)
@@ -214,3 +214,9 @@ def test_extract_lines_reach_gold(spark, sf0001):
     before = found.fact_sales.count()
     wh.append("silver", "crm_sales_details", wh.table("silver", "crm_sales_details").limit(1))
     assert loads.current_gold(wh).fact_sales.count() > before
+    # Gold is written again only when silver has changed.
+    monkeypatch.setattr(loads, "run_publish_gold", lambda _: 1 / 0)
+    assert loads.current_gold(wh).fact_sales.count() == wh.table("gold", "sales_report").count()
+    loads.run_load_silver(wh, given)
+    with pytest.raises(ZeroDivisionError):
+        loads.current_gold(wh)
