@@ -61,12 +61,13 @@ def cleanse_cust_info(raw: DataFrame, as_of=None, keep: Sequence[Column] = ()) -
     )
 
 
-def cleanse_prd_info(raw: DataFrame, as_of=None) -> DataFrame:
+def cleanse_prd_info(raw: DataFrame, as_of=None, keep: Sequence[Column] = ()) -> DataFrame:
     """Product versions with category id, product number and rebuilt validity.
 
     Versions group by the raw key (with its category prefix) before the key is
     split, so a product that changes category keeps one open version per
-    category. The source end date is discarded."""
+    category. The source end date is discarded. ``keep`` columns of the raw
+    version come last."""
     ranged = validity_ranges(
         raw,
         group=fold("prd_key"),
@@ -85,6 +86,7 @@ def cleanse_prd_info(raw: DataFrame, as_of=None) -> DataFrame:
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         F.col("_valid_to").alias("prd_end_dt"),
         as_of_timestamp(as_of).alias(_STAMP),
+        *keep,
     )
 
 

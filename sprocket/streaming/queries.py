@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprocket.plans import orders
+from sprocket.plans import orders, versions
 from sprocket.plans.loads import given_bronze, new_warehouse
 from sprocket.settings import fresh_dir
 from sprocket.streaming import jobs, live
@@ -51,7 +51,17 @@ def live_customer_sales(spark: SparkSession, source_dir: str, as_of=None) -> Dat
     orders.follow_sales(wh, given[orders.SALES], as_of)
     progress = fresh_dir(spark, "live-sales")
     arriving = [table_glob(source_dir, t) for t in ("extract_lines", "extract_updates")]
-    running = [live.start_merge(wh, table, arriving, progress, as_of) for table in live.MERGES]
+    running = [live.start_merge(wh, table, arriving, progress, as_of) for table in (orders.CUSTOMERS, orders.SALES)]
     for query in running:
         query.awaitTermination()
     return orders.customer_sales(wh)
+
+
+def live_product_versions(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Silver products after the product lines of all extract batches streamed in."""
+    wh = new_warehouse(spark)
+    wh.ensure()
+    versions.follow_versions(wh, given_bronze(spark, source_dir)[versions.PRODUCTS], as_of)
+    arriving = [table_glob(source_dir, t) for t in ("extract_lines", "extract_updates")]
+    live.start_merge(wh, versions.PRODUCTS, arriving, fresh_dir(spark, "live-products"), as_of).awaitTermination()
+    return wh.table("silver", versions.PRODUCTS)
