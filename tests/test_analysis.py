@@ -7,12 +7,20 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from sprocket.plans import baskets, forecast, reconcile
+from sprocket.plans import activity, baskets, forecast, margins, reconcile
 from sprocket.plans.silver import silver_table
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("job,sql", [(baskets.bought_together, baskets.BOUGHT_TOGETHER_SQL), (reconcile.reconcile_layers, reconcile.RECONCILE_LAYERS_SQL)])
+JOBS = [
+    (baskets.bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    (reconcile.reconcile_layers, reconcile.RECONCILE_LAYERS_SQL),
+    (margins.product_margins, margins.PRODUCT_MARGINS_SQL),
+    (activity.active_customers_daily, activity.ACTIVE_CUSTOMERS_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
 def test_job_matches_reference(spark, sf001, duck_sf001, odd, duck_odd, job, sql):
     assert assert_same_rows(job(spark, sf001), duck_sf001, sql) > 0
     assert_same_rows(job(spark, odd), duck_odd, sql)
