@@ -7,8 +7,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from sprocket.plans import activity, baskets, forecast, margins, reconcile
-from sprocket.plans.silver import silver_table
+from sprocket.plans import activity, baskets, forecast, margins, orders, reconcile, restated
+from sprocket.plans.silver import cleanse_sales_details, silver_table
+from sprocket.sources import read_bronze, read_table
 from tests.compare import assert_same_rows
 
 
@@ -64,3 +65,21 @@ def test_seasons_and_levels_are_followed(spark):
     found = {(r.product_number, r.month.month): (r.forecast_quantity, r.actual_quantity) for r in forecast.build_demand_forecast(sales).collect()}
     assert found["FLAT", 12][0] == pytest.approx(50, rel=0.15) and found["FLAT", 10][0] == pytest.approx(10, rel=0.15)
     assert found["UP", 10][0] > 15 and found["UP", 12] == (pytest.approx(100, rel=0.3), 100)
+
+
+def test_restated_revenue_equals_a_replay_of_all_batches(spark, sf0001):
+    lines = read_table(spark, sf0001, "extract_lines").unionByName(read_table(spark, sf0001, "extract_updates"))
+    sent = orders.batch_lines(lines, orders.SALES).unionByName(orders.given_lines(read_bronze(spark, sf0001, orders.SALES)))
+    rows = cleanse_sales_details(sent, keep=[F.col("sent_in")]).select("sent_in", "sls_ord_num", F.trunc("sls_order_dt", "month").alias("month"), "sls_sales").collect()
+    state, want = [r for r in rows if not r.sent_in], set()
+    revenue = lambda state, month: None if not (known := [r.sls_sales for r in state if r.month == month and r.sls_sales is not None]) else sum(known)
+    for batch in sorted({r.sent_in for r in rows} - {""}):
+        new = [r for r in rows if r.sent_in == batch]
+        resent = {r.sls_ord_num for r in new if r.sls_ord_num}
+        gone, kept = [r for r in state if r.sls_ord_num in resent], [r for r in state if r.sls_ord_num not in resent]
+        for month in {r.month for r in new + gone}:
+            counts = [sum(r.month == month for r in x) for x in (new, gone)]
+            want.add((batch, month, *counts, revenue(state, month), revenue(kept + new, month)))
+        state = kept + new
+    found = [tuple(r) for r in restated.restated_revenue(spark, sf0001).collect()]
+    assert set(found) == want and len(found) == len(want) and any(r[3] for r in found)

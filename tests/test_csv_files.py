@@ -53,3 +53,12 @@ def test_bronze_load_from_files(spark, extract_folder, scratch):
     report = {r["target_table"]: r for r in loads.run_load_bronze(wh, read_extract_files(spark, extract_folder)).collect()}
     assert report["crm_cust_info"]["rows_loaded"] == 2 and report["crm_cust_info"]["rows_rejected"] == 2
     assert wh.table("bronze", "crm_sales_details").first()["sls_prd_key"] == "BK-1 "
+
+
+def test_max_errors_holds_for_each_file(spark, extract_folder):
+    # Made-up second batch with two bad lines of its own, as many as the first has.
+    _write(extract_folder, "extract_002/source_crm/cust_info.csv", "h\n20,AW20,Ed,Poe,M,M,2024-02-01\nx,AW21,a,b,M,F,2024-01-01\n22,AW22\n")
+    assert csv_ingest(spark, extract_folder, "crm_cust_info", max_errors=2).count() == 3
+    with pytest.raises(LoadError) as err:
+        csv_ingest(spark, extract_folder, "crm_cust_info", max_errors=1)
+    assert [r["rejected"] for r in err.value.report] == [2, 2]

@@ -70,3 +70,8 @@ def test_repairs_cover_every_branch(spark):
 def test_months_between_dates(spark):
     df = spark.createDataFrame([(dt.date(2023, 12, 31), dt.date(2024, 1, 1)), (dt.date(2024, 3, 1), dt.date(2024, 3, 31))], "a DATE, b DATE")
     assert [r[0] for r in df.select(months_between_dates(F.col("a"), F.col("b"))).collect()] == [1, 0]
+
+
+def test_prices_beyond_the_integer_range_become_null(spark):
+    rows = spark.createDataFrame([(10, 1, -2147483648), (-2147483648, -1, None), (9, 2, None)], "s int, q int, p int")
+    assert [r[0] for r in rows.select(repaired_price(F.col("s"), F.col("q"), F.col("p"))).collect()] == [None, None, 4]
