@@ -1,5 +1,7 @@
-from sprocket.llm.line_dedup import drop_repeated_lines
+from collections import Counter
 
+from sprocket.llm.line_dedup import drop_repeated_lines
+from sprocket.sources import read_table
 
 def dedup(spark, rows, **options):
     df = spark.createDataFrame(rows, "doc_id long, text string")
@@ -36,3 +38,21 @@ def test_passages_inside_lines_go_to_the_word(spark):
 def test_the_same_word_again_and_again_stays_once(spark):
     rows = [(i, f"x{i} " + "same " * 60 + f"y{i}") for i in range(3)] + [(9, "other " * 60)]
     assert {(i, " ".join(text.split())) for i, text, _ in dedup(spark, rows)} == {(0, "x0 same y0"), (1, "x1 y1"), (2, "x2 y2"), (9, "other")}
+
+
+def runs(text, size):
+    words = (text or "").split()
+    return [tuple(words[k : k + size]) for k in range(len(words) - size + 1)]
+
+
+def test_whole_tables_against_plain_counting(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        docs = read_table(spark, folder, "documents")
+        before, after = ({r.doc_id: r.text for r in df.select("doc_id", "text").distinct().collect()} for df in (docs, drop_repeated_lines(docs)))
+        again = Counter(run for text in after.values() for run in runs(text, 50))
+        assert before.keys() == after.keys() and not [run for run, n in again.items() if n > 1]
+        # Texts without a run that occurs twice stay as they are, and no word is lost from the corpus.
+        short = Counter(run for text in before.values() for run in runs(text, 25))
+        alone = [i for i, text in before.items() if all(short[run] == 1 for run in runs(text, 25))]
+        assert alone and all(before[i] == after[i] for i in alone)
+        assert {w for text in before.values() for w in (text or "").split()} == {w for text in after.values() for w in (text or "").split()}
