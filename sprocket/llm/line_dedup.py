@@ -1,12 +1,11 @@
 """Removal of passages that repeat earlier ones, word by word, by winnowing.
 
-Lines are cut into pieces of a few words. Cuts depend on the words alone, so equal
-passages have equal pieces wherever they stand in their lines. In each window of
-pieces the one of the smallest hash is chosen; the hash of the `min_words` words
-from there on is a fingerprint. Equal passages of `sure_words` words thus have a
-fingerprint in common, and those of a repeated passage leave no gap. Each is linked
-to its first occurrence only; the match is extended word by word at both ends, and
-the later passage goes.
+Lines are hashed word by word, so a passage may begin and end inside them. In each
+window of words the one of the smallest hash is chosen; the hash of the `min_words`
+words from there on is a fingerprint. Equal passages of `sure_words` words thus have
+a fingerprint in common wherever they stand, and the fingerprints of a repeated
+passage leave no gap. Each is linked to its first occurrence only; the match is
+extended word by word at both ends, and the later passage goes.
 """
 
 from __future__ import annotations
@@ -22,10 +21,8 @@ from sprocket.settings import ensure_checkpoint_dir
 
 MIN_WORDS = 25
 SURE_WORDS = 50
-# Pieces begin at words with these initials, a fifth to a third of all words.
-INITIALS = "dhmstDHMST"
-# Windows hold about so many pieces.
-WINDOW = 5
+# Minima of a window come from those of so many narrower ones.
+NARROWER = 5
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -45,112 +42,68 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def spaced(text: Column) -> Column:
-    """The text with one space between words and none around them."""
-    return F.regexp_replace(F.btrim(text, F.lit(SPACES)), r"[^\S ]\s*| \s+", " ")
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACES)), r"\s+"), lambda word: F.xxhash64(word))
 
 
-def words_of(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(SPACES)), r"\s+")
-
-
-def word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def piece_sizes(min_words: int, sure_words: int) -> tuple[int, int]:
-    """The most words of a piece, and the pieces of a window. A window spans no more
-    words than a fingerprint, and begins early enough in a passage of `sure_words`."""
-    step = min(min_words, sure_words - min_words + 1)
-    longest = max(1, step // WINDOW)
-    return longest, step // longest
-
-
-def pieces_of(text: Column, longest: int) -> Column:
-    """The pieces of a spaced text: a word with one of the initials and the words up
-    to the next, `longest` in all. Words left over are pieces by themselves."""
-    return F.regexp_extract_all(text, F.lit(rf"[{INITIALS}][^ ]*(?: (?![{INITIALS}])[^ ]+){{0,{longest - 1}}}|[^ ]+"), F.lit(0))
-
-
-def piece_starts(words: Column, longest: int) -> Column:
-    """The place of the first word of each piece."""
-    chosen = F.transform(words, lambda word, at: F.when(F.contains(F.lit(INITIALS), F.substring(word, 1, 1)), at))
-    chosen = F.concat(F.array(F.lit(-longest)), F.array_compact(chosen), F.array(F.size(words)))
-
-    def with_rest(places: Column) -> Column:
-        def until_next(at: Column, k: Column) -> Column:
-            after = F.get(places, k + 1)
-            return F.when(after - at > longest, F.concat(F.array(at), F.sequence(at + longest, after - 1))).otherwise(F.array(at))
-
-        return F.flatten(F.transform(places, until_next))
-
-    return F.filter(_once(chosen, with_rest), lambda at: at >= 0)
-
-
-def window_minima(pieces: Column, window: int) -> Column:
-    """The places of the pieces with the smallest hash of a window, ties to the first."""
-    # Hash and place share a number: the minimum tells its place.
-    numbered = F.transform(pieces, lambda piece, at: F.shiftleft(F.xxhash64(piece), 31).bitwiseOR(at.cast("long")))
-    least = lambda found: F.transform(found, lambda _, at: F.array_min(F.slice(found, at + 1, window)).bitwiseAND((1 << 31) - 1).cast("int"))
-    return F.array_distinct(_once(numbered, least))
+def window_minima(hashes: Column, window: int) -> Column:
+    """The places of the smallest hash of each window, ties to the first."""
+    # Hash and place share a number, so the minimum tells its place.
+    least = F.transform(hashes, lambda h, at: F.shiftleft(h, 31).bitwiseOR(at.cast("long")))
+    width = 1
+    while width < window:
+        wider = min(width * NARROWER, window)
+        offsets = [*range(width, wider - width, width), wider - width]
+        least = _once(least, lambda found: F.transform(found, lambda x, at: F.least(x, *(F.get(found, at + k) for k in offsets))))
+        width = wider
+    return F.array_distinct(F.transform(least, lambda x: x.bitwiseAND((1 << 31) - 1).cast("int")))
 
 
 def fingerprints(docs: DataFrame, id_column: str, text: str, min_words: int, sure_words: int) -> DataFrame:
-    """The fingerprints of each document, by the piece where they begin."""
-    longest, window = piece_sizes(min_words, sure_words)
-
-    def marks(pieces: Column) -> Column:
-        def mark(at: Column) -> Column:
-            gram = F.substring_index(F.array_join(F.slice(pieces, at + 1, min_words), " "), " ", min_words)
-            # Near the end of the text fewer words may be left.
-            whole = (at + min_words <= F.size(pieces)) | (F.size(F.split(gram, " ")) == min_words)
-            return F.when(whole, F.struct(F.xxhash64(gram).alias("gram"), at.alias("at")))
+    """The fingerprints of each document, by the word where they begin."""
+    window = min(min_words, sure_words - min_words + 1)
 
-        return F.array_compact(F.transform(window_minima(pieces, window), mark))
+    def marks(hashes: Column) -> Column:
+        whole = F.filter(window_minima(hashes, window), lambda at: at + min_words <= F.size(hashes))
+        return F.transform(whole, lambda at: F.struct(F.xxhash64(F.slice(hashes, at + 1, min_words)).alias("gram"), at.alias("at")))
 
-    found = docs.where(F.length(text) > 0).select(_document(id_column, text).alias("doc"), F.col(id_column).alias("id"), F.explode(_once(pieces_of(spaced(F.col(text)), longest), marks)).alias("mark"))
+    found = docs.where(F.length(text) > 0).select(_document(id_column, text).alias("doc"), F.col(id_column).alias("id"), F.explode(_once(word_hashes(F.col(text)), marks)).alias("mark"))
     return found.select("doc", "id", "mark.*")
 
 
-def repeated_spans(found: DataFrame, window: int) -> DataFrame:
-    """The spans that linked fingerprints cover without a gap: a row for the first
-    and the last fingerprint of each, with its first occurrence."""
-    # The text is cut and the fingerprints are shuffled once: the first of each group is the one before all others.
+def repeated_spans(found: DataFrame, min_words: int) -> DataFrame:
+    """The spans of words that linked fingerprints cover without a gap: a row for
+    the first and the last fingerprint of each, with its first occurrence."""
+    # Texts are hashed and fingerprints shuffled once: the first of equal ones stands before the others.
     same = Window.partitionBy("gram").orderBy("id", "doc", "at")
     links = found.select("doc", "at", F.first("doc").over(same).alias("source"), F.first("at").over(same).alias("source_at"))
     links = links.where("doc <> source or at <> source_at").distinct()
     order = Window.partitionBy("doc").orderBy("at")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(order) > window, F.lit(True))
-    ends = F.coalesce(F.lead("at").over(order) - F.col("at") > window, F.lit(True))
+    begins = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
+    ends = F.coalesce(F.lead("at").over(order) - F.col("at") > min_words, F.lit(True))
     outer = links.select("*", begins.alias("begins"), ends.alias("ends")).where("begins or ends")
-    last = F.when(F.col("ends"), F.col("at")).otherwise(F.lead("at").over(order))
+    last = F.when(F.col("ends"), F.col("at")).otherwise(F.lead("at").over(order)) + min_words - 1
     return outer.select("doc", "at", "source", "source_at", last.alias("last"))
 
 
-def with_surroundings(spans: DataFrame, docs: DataFrame, id_column: str, text: str, min_words: int, longest: int) -> DataFrame:
+def with_surroundings(spans: DataFrame, docs: DataFrame, id_column: str, text: str, min_words: int) -> DataFrame:
     """The spans of each document, with the hashes of the words before (nearest
     first) and after their first occurrence."""
     asked = spans.select("source", "source_at").distinct().groupBy("source").agg(F.collect_list("source_at").alias("places"))
     texts = docs.select(_document(id_column, text).alias("source"), F.col(text).alias("text"))
 
-    def around(words: Column) -> Column:
-        return _once(F.struct(word_hashes(words).alias("hashes"), piece_starts(words, longest).alias("starts")), lambda both: F.transform("places", lambda piece: at_place(both["hashes"], piece, F.get(both["starts"], piece))))
+    def around(hashes: Column) -> Column:
+        def at_place(at: Column) -> Column:
+            before = F.reverse(F.slice(hashes, F.greatest(at - min_words, F.lit(0)) + 1, F.least(at, F.lit(min_words))))
+            return F.struct(at.alias("source_at"), before.alias("before"), F.slice(hashes, at + min_words + 1, min_words).alias("after"))
 
-    def at_place(hashes: Column, piece: Column, at: Column) -> Column:
-        before = F.reverse(F.slice(hashes, F.greatest(at - min_words, F.lit(0)) + 1, F.least(at, F.lit(min_words))))
-        return F.struct(piece.alias("source_at"), before.alias("before"), F.slice(hashes, at + min_words + 1, min_words).alias("after"))
+        return F.transform("places", at_place)
 
-    known = texts.join(asked, "source").select("source", F.explode(_once(words_of(F.col("text")), around)).alias("known")).select("source", "known.*")
+    known = texts.join(asked, "source").select("source", F.explode(_once(word_hashes(F.col("text")), around)).alias("known")).select("source", "known.*")
     known = known.groupBy("source", "source_at").agg(F.first("before").alias("before"), F.first("after").alias("after"))
     return spans.join(known, ["source", "source_at"]).groupBy("doc").agg(F.collect_list(F.struct("at", "last", "before", "after")).alias("spans"))
 
 
-def in_words(spans: Column, words: Column, min_words: int, longest: int) -> Column:
-    """The spans with words as places instead of pieces."""
-    placed = lambda starts: F.transform(spans, lambda span: F.struct(F.get(starts, span["at"]).alias("at"), (F.get(starts, span["last"]) + min_words - 1).alias("last"), span["before"].alias("before"), span["after"].alias("after")))
-    return _once(piece_starts(words, longest), placed)
-
-
 def extended(spans: Column, hashes: Column, min_words: int) -> Column:
     """The first and last words of the spans, grown as far as the words around
     them are those of the first occurrence, and merged where they meet."""
@@ -208,16 +161,14 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     alike. Null ids sort first. A column named `dropped_lines` is replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    longest, window = piece_sizes(min_words, sure_words)
-    spans = repeated_spans(fingerprints(docs, id_column, text, min_words, sure_words), window).checkpoint()
+    spans = repeated_spans(fingerprints(docs, id_column, text, min_words, sure_words), min_words).checkpoint()
     _release(docs.sparkSession)
-    spans = with_surroundings(spans, docs, id_column, text, min_words, longest).checkpoint()
+    spans = with_surroundings(spans, docs, id_column, text, min_words).checkpoint()
     _release(docs.sparkSession)
     columns = [c for c in docs.columns if c != "dropped_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), _document(id_column, text).alias("doc"))
     old = F.col("row")[text]
-    found = lambda words: F.struct(word_hashes(words).alias("hashes"), in_words(F.col("spans"), words, min_words, longest).alias("spans"))
-    removed = _once(_once(words_of(old), found), lambda both: extended(both["spans"], both["hashes"], min_words))
+    removed = _once(word_hashes(old), lambda hashes: extended(F.col("spans"), hashes, min_words))
     left = F.when(F.col("spans").isNotNull(), _once(removed, lambda found: without_spans(old, found)))
     joined = rows.join(spans, "doc", "left").select("row", F.coalesce(left, old).alias("left"))
     dropped = F.coalesce(_line_count(old) - _line_count(F.col("left")), F.lit(0)).alias("dropped_lines")
