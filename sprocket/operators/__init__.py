@@ -8,7 +8,7 @@ from sprocket.operators.checks import (
 )
 from sprocket.operators.dedup import latest_per_key
 from sprocket.operators.sketches import distinct_estimate
-from sprocket.operators.joins import broadcast_if_small, fold_left_join, hot_keys, lookup_join
+from sprocket.operators.joins import broadcast_if_small, fold_left_join, hot_keys, join_known_keys, lookup_join
 from sprocket.operators.numbering import surrogate_key
 from sprocket.operators.windows import validity_ranges
 
@@ -16,6 +16,7 @@ __all__ = [
     "broadcast_if_small",
     "distinct_estimate",
     "hot_keys",
+    "join_known_keys",
     "lookup_join",
     "distinct_classes",
     "fold_left_join",

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sprocket.operators import hot_keys, lookup_join
+from sprocket.plans import orders
 from sprocket.plans.gold import build_fact_sales
 from sprocket.plans.silver import silver_table
 
@@ -45,3 +46,20 @@ def test_forced_shuffles_read_sales_once(spark, sf0001):
     fact = build_fact_sales(sales, products, customers, force_shuffle=True)
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_rows_without_a_batch_are_spread_over_partitions(spark):
+    # Made-up rows: only each tenth came in a batch or has an order number.
+    own = F.when(F.col("id") % 10 == 0, F.concat(F.lit("b:"), "id"))
+    old = spark.range(5000).select(F.col("id").alias("line"), own.alias("sent_as"), own.alias("number"), F.lit("b1").alias("sent_in"))
+    new = old.where("line < 1000").withColumn("sent_in", F.lit("b2"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for left, rows in ((orders.not_sent_again(old, new), 4900),):
+            per_task = [r["count"] for r in left.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == rows and max(per_task) < rows / 4
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
