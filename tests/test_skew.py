@@ -57,7 +57,7 @@ def test_rows_without_a_batch_are_spread_over_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for left, rows in ((orders.not_sent_again(old, new), 4900),):
+        for left, rows in ((orders.not_sent_again(old, new), 4900), (orders.latest_batch(old.unionByName(new), F.col("number")), 5900)):
             per_task = [r["count"] for r in left.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(per_task) == rows and max(per_task) < rows / 4
     finally:
