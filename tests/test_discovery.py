@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprocket import schemas
+from sprocket.operators import dependencies
 from sprocket.operators.dependencies import discover
 from sprocket.plans import buyers, id_repairs, profile
 from sprocket.plans.silver import silver_table
@@ -106,6 +107,23 @@ def test_planted_dependencies_with_nulls_and_faults(spark):
     assert set(discover(df.limit(0))) == {((c,), "*") for c in df.columns}
 
 
+def test_large_tables_are_counted_in_slices(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(k // 2, k % 2, k // 2 % 90, draw.randrange(50) if k % 250 else None) for k in range(1000)]
+    df = spark.createDataFrame(rows, "pair int, side int, of_pair int, other int")
+    passes, count = [], dependencies.count_violations
+
+    def counted(part, asked):
+        passes.append((asked[0].determinant, part.count()) if asked else ((), 0))
+        return count(part, asked)
+
+    monkeypatch.setattr(dependencies, "count_violations", counted)
+    monkeypatch.setattr(dependencies, "_GROUPS_A_PASS", 1000)
+    found = {tuple(one): n for one, n in discover(df).items()}
+    assert found == brute_force(rows, df.columns) and found[("pair",), "of_pair"] == 0
+    assert any(determinant and 0 < n < 500 for determinant, n in passes)
+
+
 def test_dependencies_report(spark, sf0001):
     found = profile.discover_dependencies(spark, sf0001)
     assert found.columns == ["table_name", "determinant", "dependent", "violations"]
