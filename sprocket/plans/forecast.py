@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sprocket.functions import fold
 from sprocket.plans.silver import silver_table
+from sprocket.settings import ensure_checkpoint_dir
 
 FIRST_MONTH = "2024-10-01"
 HORIZON = 3
@@ -68,7 +69,11 @@ def build_demand_forecast(sales: DataFrame, first_month: str = FIRST_MONTH) -> D
     """Forecast and actual units of each product in each month of the quarter that
     begins with ``first_month``. Products without a line in the year before it
     are left out. Lines dated later change no forecast."""
-    units = monthly_units(sales, first_month).where(F.col("at").between(-HISTORY, HORIZON - 1))
+    ensure_checkpoint_dir(sales.sparkSession)
+    first = F.lit(first_month).cast("date")
+    asked = sales.where((F.col("sls_order_dt") >= F.add_months(first, -HISTORY)) & (F.col("sls_order_dt") < F.add_months(first, HORIZON)))
+    # The lines are read once; all that follows needs a few numbers per product.
+    units = monthly_units(asked, first_month).checkpoint()
     past = units.where("at < 0")
     by_month = F.map_from_entries(F.collect_list(F.struct("at", "units")))
     series = past.groupBy("product_number").agg(by_month.alias("known"), F.max("at").alias("last")).where("last >= -12")

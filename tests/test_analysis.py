@@ -83,3 +83,8 @@ def test_restated_revenue_equals_a_replay_of_all_batches(spark, sf0001):
         state = kept + new
     found = [tuple(r) for r in restated.restated_revenue(spark, sf0001).collect()]
     assert set(found) == want and len(found) == len(want) and any(r[3] for r in found)
+
+
+def test_forecast_reads_the_lines_once(spark, sf0001):
+    found = forecast.build_demand_forecast(silver_table(spark, sf0001, "crm_sales_details"))
+    assert "Relation [" not in found._jdf.queryExecution().optimizedPlan().toString()
