@@ -100,6 +100,7 @@ def lookup_join(
     force_shuffle: bool = False,
     extra: Column | None = None,
     counted: DataFrame | None = None,
+    spread: list[str] | None = None,
 ) -> DataFrame:
     """Join a large probe side (the fact) to a lookup table on one key.
 
@@ -111,17 +112,22 @@ def lookup_join(
     probe row still meets every lookup row of its key exactly once, in one join
     that reads the probe side once. ``extra`` narrows the match beyond key
     equality (a validity range, say). ``counted`` is where keys are counted, if
-    they can be had more cheaply than from ``probe``."""
+    they can be had more cheaply than from ``probe``. Rows are told apart by the
+    ``spread`` columns, or by all of them, which then all have to be computed."""
     cond = probe_key == lookup[lookup_key]
     if not force_shuffle and fits_broadcast(lookup):
         return probe.join(F.broadcast(lookup), cond if extra is None else cond & extra, how)
-    row = F.xxhash64(*[F.col(c) for c in probe.columns])
+    # A column of its own, so that the cases below don't each compute it again.
+    row = F.col("_row_hash")
     salt = F.when(probe_key.isNull(), row)
     copies = F.lit(1)
     for buckets, keys in salt_buckets(hot_keys(probe if counted is None else counted, probe_key)).items():
-        salt = salt.when(probe_key.isin(keys), F.pmod(row, F.lit(buckets)))
+        # Buckets are a power of two. Unlike a remainder this is never NULL, so no
+        # filter for it is pushed down, which would compute all of this again.
+        salt = salt.when(probe_key.isin(keys), row.bitwiseAND(F.lit(buckets - 1).cast("long")))
         copies = F.when(F.col(lookup_key).isin(keys), F.lit(buckets)).otherwise(copies)
-    salted_probe = probe.withColumn("_salt", salt.otherwise(0).cast("long"))
+    hashed = probe.withColumn("_row_hash", F.xxhash64(*(spread or probe.columns)))
+    salted_probe = hashed.withColumn("_salt", salt.otherwise(0).cast("long")).drop("_row_hash")
     salted_lookup = lookup.withColumn("_lsalt", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
     cond = (probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt"))
     return salted_probe.join(salted_lookup, cond if extra is None else cond & extra, how).drop("_salt", "_lsalt")

@@ -103,14 +103,16 @@ def build_fact_sales(
     (by folded product number, whatever the order date) and of the customer.
 
     Each lookup broadcasts the dimension when its counted size allows and
-    otherwise shuffles with hot keys salted (``operators.lookup_join``)."""
+    otherwise shuffles with hot keys salted (``operators.lookup_join``). Lines are
+    told apart by a few cheap columns, so that a report that asks for some columns
+    of the fact has only these computed and shuffled."""
     p = products.select(fold("product_number").alias("_pk"), "product_key")
     c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    with_product = lookup_join(
-        sales.withColumn("_sk", fold("sls_prd_key")), F.col("_sk"), p, "_pk", force_shuffle=force_shuffle
-    )
+    line = F.xxhash64("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity", "sls_order_dt")
+    keyed = sales.withColumns({"_sk": fold("sls_prd_key"), "_line": line})
+    with_product = lookup_join(keyed, F.col("_sk"), p, "_pk", force_shuffle=force_shuffle, spread=["_line"])
     joined = lookup_join(
-        with_product, F.col("sls_cust_id"), c, "_cid", force_shuffle=force_shuffle, counted=sales.select("sls_cust_id")
+        with_product, F.col("sls_cust_id"), c, "_cid", force_shuffle=force_shuffle, counted=sales.select("sls_cust_id"), spread=["_line"]
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),

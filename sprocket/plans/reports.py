@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.functions import fold, months_between_dates
-from sprocket.operators import lookup_join
+from sprocket.operators import broadcast_if_small, lookup_join
 from sprocket.plans.gold import Gold, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import as_of_date
@@ -38,6 +38,14 @@ def _with_dim(fact: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> Dat
     return lookup_join(fact, fact[key], d, "_dim_key").drop("_dim_key")
 
 
+def _sums_with_dim(sums: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Attach dimension attributes to sums that have a few rows per surrogate key
+    at most. No key is hot then, so none has to be counted, which would compute
+    the sums anew."""
+    d = dim.select(F.col(key).alias("_dim_key"), *cols)
+    return sums.join(broadcast_if_small(d), sums[key] == F.col("_dim_key"), "left").drop("_dim_key")
+
+
 def build_sales_by_month(g: Gold) -> DataFrame:
     """Lines are summed per order first, so the distinct counts see orders only."""
     orders = (
@@ -59,7 +67,7 @@ def build_sales_by_month(g: Gold) -> DataFrame:
 def build_sales_by_country_year(g: Gold) -> DataFrame:
     """Lines are summed per customer and year before they meet the dimension."""
     yearly = g.fact_sales.where(_dated()).groupBy("customer_key", F.year("order_date").alias("year")).agg(_sum("sales_amount").alias("sales"))
-    return _with_dim(yearly, g.dim_customers, "customer_key", ["country"]).groupBy("country", "year").agg(
+    return _sums_with_dim(yearly, g.dim_customers, "customer_key", ["country"]).groupBy("country", "year").agg(
         _sum("sales").alias("total_sales"), F.count("customer_key").alias("customers")
     )
 
@@ -117,7 +125,7 @@ def build_product_yearly_performance(g: Gold) -> DataFrame:
         F.avg("sales").over(by_product).alias("avg_sales"),
         F.when(prev["year"] == F.col("year") - 1, prev["sales"]).alias("prev_year_sales"),
     )
-    named = _with_dim(shaped, g.dim_products, "product_key", ["product_name"])
+    named = _sums_with_dim(shaped, g.dim_products, "product_key", ["product_name"])
     return named.select(
         "product_key",
         "year",

@@ -7,9 +7,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sprocket.operators import hot_keys, lookup_join
-from sprocket.plans import orders
-from sprocket.plans.gold import build_fact_sales
+from sprocket.operators import hot_keys, joins, lookup_join
+from sprocket.plans import orders, reports
+from sprocket.plans.gold import Gold, build_fact_sales
 from sprocket.plans.silver import silver_table
 
 
@@ -63,3 +63,29 @@ def test_rows_without_a_batch_are_spread_over_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_reports_compute_only_the_fact_columns_they_ask_for(spark, sf0001):
+    sales = silver_table(spark, sf0001, "crm_sales_details")
+    products = spark.createDataFrame([("P1", 1)], "product_number string, product_key int")
+    customers = spark.createDataFrame([(11000, 1)], "customer_id long, customer_key int")
+    fact = build_fact_sales(sales, products, customers, force_shuffle=True).where("order_date is not null and customer_key is not null")
+    plan = fact.select("customer_key", "order_date")._jdf.queryExecution().optimizedPlan().toString()
+    assert "sls_sales" not in plan.split("Relation [")[0] and "isnotnull(CASE WHEN isnull(" not in plan
+
+
+def test_sums_per_customer_meet_the_dimension_without_being_computed_again(spark, monkeypatch):
+    # Made-up fact lines: customer 1 in two years, customer 2 in one, one line without a customer.
+    fact = spark.createDataFrame(
+        [(1, "2023-05-01", 10), (1, "2024-05-01", 20), (1, "2024-06-01", 5), (2, "2024-05-01", 1), (None, "2024-05-01", 3)],
+        "customer_key long, order_date string, sales_amount int",
+    ).withColumn("order_date", F.to_date("order_date"))
+    customers = spark.createDataFrame([(1, "Germany"), (2, "Germany")], "customer_key long, country string")
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: 1 / 0)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.build_sales_by_country_year(Gold(customers, None, fact)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert sorted(map(tuple, found), key=str) == [("Germany", 2023, 10, 1), ("Germany", 2024, 26, 2), (None, 2024, 3, 0)]
