@@ -273,7 +273,7 @@ def build_shipping_performance(g: Gold) -> DataFrame:
 def build_sales_by_gender_marital(g: Gold) -> DataFrame:
     """Lines are summed per customer before they meet the dimension."""
     spend = g.fact_sales.groupBy("customer_key").agg(_sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("n"))
-    return _with_dim(spend, g.dim_customers, "customer_key", ["gender", "marital_status"]).groupBy("gender", "marital_status").agg(
+    return _sums_with_dim(spend, g.dim_customers, "customer_key", ["gender", "marital_status"]).groupBy("gender", "marital_status").agg(
         F.count("customer_key").alias("customers"),
         _sum("sales").alias("total_sales"),
         _sum("n").alias("lines"),

@@ -89,3 +89,17 @@ def test_sums_per_customer_meet_the_dimension_without_being_computed_again(spark
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert sorted(map(tuple, found), key=str) == [("Germany", 2023, 10, 1), ("Germany", 2024, 26, 2), (None, 2024, 3, 0)]
+
+
+def test_sums_per_gender_are_joined_without_counting_keys(spark, monkeypatch):
+    # Made-up fact lines of two customers and one line without a customer.
+    fact = spark.createDataFrame([(1, 10), (1, 20), (2, 1), (None, 3)], "customer_key long, sales_amount int")
+    customers = spark.createDataFrame([(1, "Female", "Single"), (2, "Male", "Single")], "customer_key long, gender string, marital_status string")
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: 1 / 0)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.build_sales_by_gender_marital(Gold(customers, None, fact)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert sorted(map(tuple, found), key=str) == [("Female", "Single", 1, 30, 2), ("Male", "Single", 1, 1, 1), (None, None, 0, 3, 1)]
