@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprocket.operators import lookup_join
+from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import Gold, gold_from_source
 from sprocket.plans.gold_sql import DIM_CUSTOMERS_SQL, FACT_SALES_SQL
 
@@ -24,7 +24,8 @@ def build_active_customers(gold: Gold, days: int = DAYS) -> DataFrame:
     it or in the ``days - 1`` days before."""
     customers = gold.dim_customers.select(F.col("customer_key").alias("_key"), "customer_id", "country")
     orders = gold.fact_sales.where("order_date is not null and customer_key is not null").select("customer_key", F.col("order_date").alias("day")).distinct()
-    orders = lookup_join(orders, F.col("customer_key"), customers, "_key", how="inner").select("country", "customer_id", "day").distinct()
+    # No customer has more rows than there are days, so none is hot.
+    orders = orders.join(broadcast_if_small(customers), F.col("customer_key") == F.col("_key")).select("country", "customer_id", "day").distinct()
     # A customer has one row a day at most here, so no group outgrows the calendar.
     following = F.lead("day").over(Window.partitionBy("country", "customer_id").orderBy("day"))
     spans = orders.select("country", "day", F.least(F.date_add("day", days), following).alias("until"))

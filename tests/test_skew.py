@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sprocket.operators import hot_keys, joins, lookup_join
-from sprocket.plans import orders, reports
+from sprocket.plans import activity, orders, reports
 from sprocket.plans.gold import Gold, build_fact_sales
 from sprocket.plans.silver import silver_table
 
@@ -103,3 +103,17 @@ def test_sums_per_gender_are_joined_without_counting_keys(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert sorted(map(tuple, found), key=str) == [("Female", "Single", 1, 30, 2), ("Male", "Single", 1, 1, 1), (None, None, 0, 3, 1)]
+
+
+def test_active_customers_are_joined_without_counting_keys(spark, monkeypatch):
+    # Made-up orders: two customers of one country, active together on one day.
+    fact = spark.createDataFrame([(1, "2024-05-01"), (1, "2024-05-02"), (2, "2024-05-02")], "customer_key long, day string").select("customer_key", F.to_date("day").alias("order_date"))
+    customers = spark.createDataFrame([(1, 11, "Germany"), (2, 12, "Germany")], "customer_key long, customer_id long, country string")
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: 1 / 0)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = activity.build_active_customers(Gold(customers, None, fact), days=1).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert sorted((str(r["day"]), r["active_customers"]) for r in found) == [("2024-05-01", 1), ("2024-05-02", 2)]
