@@ -42,6 +42,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def word_pieces(text: Column) -> Column:
+    """The words of a text, each with the white space before it. White space at
+    the end is a piece of its own."""
+    # The rarer condition comes first, as it is tried at every character.
+    return F.split(text, f"(?=[{SPACES}])(?<![{SPACES}])")
+
+
 def word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(SPACES)), r"\s+"), lambda word: F.xxhash64(word))
 
@@ -104,12 +111,13 @@ def with_surroundings(spans: DataFrame, docs: DataFrame, id_column: str, text: s
     return spans.join(known, ["source", "source_at"]).groupBy("doc").agg(F.collect_list(F.struct("at", "last", "before", "after")).alias("spans"))
 
 
-def extended(spans: Column, hashes: Column, min_words: int) -> Column:
+def extended(spans: Column, pieces: Column, min_words: int) -> Column:
     """The first and last words of the spans, grown as far as the words around
-    them are those of the first occurrence, and merged where they meet."""
+    them are those of the first occurrence, and merged where they meet. Only the
+    words around spans are hashed."""
 
     def equal(theirs: Column, place: Callable[[Column], Column]) -> Column:
-        same = F.transform(theirs, lambda h, k: F.coalesce(F.get(hashes, place(k)) == h, F.lit(False)))
+        same = F.transform(theirs, lambda h, k: F.coalesce(F.xxhash64(F.btrim(F.get(pieces, place(k)), F.lit(SPACES))) == h, F.lit(False)))
         return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
 
     def grown(span: Column) -> Column:
@@ -126,22 +134,18 @@ def extended(spans: Column, hashes: Column, min_words: int) -> Column:
     return F.aggregate(F.array_sort(F.transform(spans, grown)), F.lit([]).cast("array<struct<first:int,last:int>>"), merge)
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text without these spans of words. Between what stood before and after
+def without_spans(pieces: Column, spans: Column) -> Column:
+    """The text of these pieces without these spans of words. Between what stood before and after
     one, the white space before it stays if it breaks the line, else that after it."""
 
-    def joined(pieces: Column) -> Column:
-        def rest(span: Column, k: Column) -> Column:
-            until = F.coalesce(F.get(spans, k + 1)["first"], F.size(pieces))
-            after = F.array_join(F.slice(pieces, span["last"] + 2, F.greatest(until - span["last"] - 1, F.lit(0))), "")
-            space = F.regexp_extract(F.get(pieces, span["first"]), r"^\s*", 0)
-            bare = F.ltrim(after, F.lit(SPACES))
-            return F.when(span["first"] == 0, bare).when((after != "") & F.contains(space, F.lit("\n")), F.concat(space, bare)).otherwise(after)
-
-        return F.concat(F.array_join(F.slice(pieces, 1, spans[0]["first"]), ""), F.array_join(F.transform(spans, rest), ""))
+    def rest(span: Column, k: Column) -> Column:
+        until = F.coalesce(F.get(spans, k + 1)["first"], F.size(pieces))
+        after = F.array_join(F.slice(pieces, span["last"] + 2, F.greatest(until - span["last"] - 1, F.lit(0))), "")
+        space = F.regexp_extract(F.get(pieces, span["first"]), r"^\s*", 0)
+        bare = F.ltrim(after, F.lit(SPACES))
+        return F.when(span["first"] == 0, bare).when((after != "") & F.contains(space, F.lit("\n")), F.concat(space, bare)).otherwise(after)
 
-    # Each piece is a word with the white space before it.
-    return _once(F.split(text, r"(?<=\S)(?=\s)"), joined)
+    return F.concat(F.array_join(F.slice(pieces, 1, spans[0]["first"]), ""), F.array_join(F.transform(spans, rest), ""))
 
 
 def _line_count(text: Column) -> Column:
@@ -168,8 +172,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     columns = [c for c in docs.columns if c != "dropped_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), _document(id_column, text).alias("doc"))
     old = F.col("row")[text]
-    removed = _once(word_hashes(old), lambda hashes: extended(F.col("spans"), hashes, min_words))
-    left = F.when(F.col("spans").isNotNull(), _once(removed, lambda found: without_spans(old, found)))
+    shortened = _once(word_pieces(old), lambda pieces: _once(extended(F.col("spans"), pieces, min_words), lambda found: without_spans(pieces, found)))
+    left = F.when(F.col("spans").isNotNull(), shortened)
     joined = rows.join(spans, "doc", "left").select("row", F.coalesce(left, old).alias("left"))
     dropped = F.coalesce(_line_count(old) - _line_count(F.col("left")), F.lit(0)).alias("dropped_lines")
     return joined.select(*((F.col("left") if c == text else F.col("row")[c]).alias(c) for c in columns), dropped)
