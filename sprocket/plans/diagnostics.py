@@ -19,7 +19,7 @@ from sprocket.operators import broadcast_if_small
 from sprocket.plans.gold import dim_customers, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import TEXT_LIMIT
-from sprocket.sources import read_bronze
+from sprocket.sources import read_bronze, read_evenly
 
 
 def build_dimension_key_repeats(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def build_duplicate_lines(sales: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_duplicate_lines(read_bronze(spark, source_dir, "crm_sales_details"))
+    return build_duplicate_lines(read_evenly(spark, source_dir, "crm_sales_details"))
 
 
 def build_long_text(df: DataFrame, table: str, limit: int = TEXT_LIMIT) -> DataFrame | None:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from sprocket import schemas
 
+# Rows of a large table that one task takes.
+TASK_ROWS = 500_000
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -29,6 +32,17 @@ def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(c) for c, _ in schemas.BRONZE[name]])
 
 
+def read_evenly(spark: SparkSession, source_dir: str, name: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Like ``read_bronze``, but dealt to tasks of about ``task_rows`` rows each.
+
+    What a task groups before a shuffle grows with the rows that it reads, and a
+    file or row group of any size may come as one split. Rows are dealt by their
+    place in the file, so no value that many rows share fills one task."""
+    df = read_bronze(spark, source_dir, name)
+    tasks = -(-df.count() // task_rows)
+    return df.repartition(tasks, F.col("_metadata.row_index")) if tasks > 1 else df
+
+
 def table_scan(spark: SparkSession, name: str, cols: list[str] | None = None) -> DataFrame:
     """A catalog table or view by two- or three-part name, all columns or some;
     the selection reaches the scan, so only those columns are read."""
