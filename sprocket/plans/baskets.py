@@ -1,8 +1,8 @@
 """Products bought together.
 
-Pairs are counted order by order. An order with many products would make one task
-emit all its pairs, so its products are dealt into blocks and each pair of blocks
-is a basket of its own.
+Lines are gathered once into a row for each order, which gives its pairs. An order
+with many products would make one task emit all its pairs, so its products are
+dealt into blocks and each pair of blocks is a basket of its own.
 """
 
 from __future__ import annotations
@@ -13,20 +13,31 @@ from pyspark.sql import functions as F
 from sprocket.functions import fold
 from sprocket.operators import broadcast_if_small
 from sprocket.settings import ensure_checkpoint_dir
-from sprocket.sources import read_bronze
+from sprocket.sources import read_evenly
 
 # Products of one order that make a block.
 BLOCK_PRODUCTS = 64
 
 
 def order_products(sales: DataFrame) -> DataFrame:
-    """Each order's different products; lines without either are left out."""
+    """A row for each order with its different products, in order; lines without
+    either are left out."""
     keys = sales.select(fold("sls_ord_num").alias("order_number"), fold("sls_prd_key").alias("product"))
-    return keys.where("order_number is not null and product is not null").distinct()
+    known = keys.where("order_number is not null and product is not null")
+    return known.groupBy("order_number").agg(F.array_sort(F.collect_set("product")).alias("products"))
 
 
-def product_pairs(products: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
+def order_pairs(orders: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Every pair of different products of an order, once and in order."""
+    size = F.size("products")
+    first = orders.where((size > 1) & (size <= block)).select("products", F.posexplode("products").alias("at", "product_a"))
+    pairs = first.where(F.col("at") + 1 < size).select("product_a", F.explode(F.slice("products", F.col("at") + 2, size)).alias("product_b"))
+    large = orders.where(size > block).select("order_number", F.explode("products").alias("product"))
+    return pairs.unionByName(product_pairs(large, block))
+
+
+def product_pairs(products: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
+    """The pairs of orders with many products, given by a row for each product."""
     sizes = products.groupBy("order_number").agg(F.count("*").alias("products")).where(F.col("products") > block)
     large = broadcast_if_small(sizes.select(F.col("order_number").alias("large"), F.ceil(F.col("products") / block).cast("int").alias("blocks")))
     dealt = products.join(large, F.col("order_number") == F.col("large"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -49,10 +60,10 @@ def build_bought_together(sales: DataFrame, block: int = BLOCK_PRODUCTS) -> Data
     """How many orders hold both products of each pair, and how much more often
     that is than if products were bought by chance (``lift``)."""
     ensure_checkpoint_dir(sales.sparkSession)
-    products = order_products(sales).checkpoint()
-    orders = products.agg(F.count_distinct("order_number")).first()[0]
-    counts = products.groupBy("product").agg(F.count("*").alias("orders")).checkpoint()
-    together = product_pairs(products, block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    baskets = order_products(sales).checkpoint()
+    orders = baskets.count()
+    counts = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders")).checkpoint()
+    together = order_pairs(baskets, block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     for side in ("a", "b"):
         own = broadcast_if_small(counts.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")))
         together = together.join(own, f"product_{side}")
@@ -61,7 +72,7 @@ def build_bought_together(sales: DataFrame, block: int = BLOCK_PRODUCTS) -> Data
 
 
 def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_bought_together(read_bronze(spark, source_dir, "crm_sales_details"))
+    return build_bought_together(read_evenly(spark, source_dir, "crm_sales_details"))
 
 
 BOUGHT_TOGETHER_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -34,6 +35,15 @@ def test_a_huge_order_is_split_and_gives_every_pair_once(spark):
     assert pairs == sorted([*combinations([p for _, p in products[:150]], 2), ("p000", "p001")])
 
 
+def test_pairs_of_small_and_large_orders(spark):
+    # Made-up lines: each order has one product more than the one before, and each line comes twice.
+    lines = [(f"o{n} ", f"p{i:02}") for n in range(12) for i in range(n)] * 2 + [("o5", None), (None, "p01")]
+    orders = baskets.order_products(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string"))
+    assert orders.count() == 11
+    found = Counter(map(tuple, baskets.order_pairs(orders, block=4).collect()))
+    assert found == Counter((f"P{i:02}", f"P{k:02}") for n in range(12) for k in range(n) for i in range(k))
+
+
 def error(found, guess):
     joined = found.join(guess, "product_number")
     return joined.agg(F.sum(F.abs(F.col("forecast_quantity") - F.col("actual_quantity"))), F.sum(F.abs(F.col("mean") - F.col("actual_quantity")))).first()
