@@ -61,6 +61,9 @@ def join_known_keys(left: DataFrame, right: DataFrame, key: Column, right_key: s
 # Keys holding at least this share of the probe side's rows are spread over salt buckets.
 HOT_KEY_SHARE = 0.001
 
+# Probe rows that one task of a shuffled join takes, about.
+TASK_ROWS = 500_000
+
 # Probe rows of a hot key that one salt bucket takes.
 BUCKET_ROWS = 1_000_000
 
@@ -71,15 +74,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df, df.count()) <= limit
 
 
-def hot_keys(probe: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> dict:
+def hot_keys(probe: DataFrame, key: Column, share: float = HOT_KEY_SHARE, total: int | None = None) -> dict:
     """Key values (NULL aside) owning at least ``share`` of the probe rows, with
     their row counts: at most 1/share values, found by one partially aggregated
     pass over the key column."""
-    total = probe.count()
+    total = probe.count() if total is None else total
     counts = probe.where(key.isNotNull()).groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
     return {r["_hot"]: r["_n"] for r in counts.where(F.col("_n") >= share * total).collect()} if total else {}
 
 
+def bounded_tasks(probe: DataFrame, rows: int, keys: list[Column], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Shuffle the ``rows`` of ``probe`` by the keys of the join that follows, which
+    then needs no shuffle of its own. Adaptive execution would merge partitions up
+    to a size in bytes, and what later steps group in a task grows with its rows."""
+    if rows <= task_rows:
+        return probe
+    usual = int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return probe.repartition(max(usual, -(-rows // task_rows)), *keys)
+
+
 def salt_buckets(hot: dict, bucket_rows: int = BUCKET_ROWS) -> dict[int, list]:
     """The hot keys by the number of buckets they are spread over: enough that no
     bucket holds more than ``bucket_rows`` rows or what the smallest hot key
@@ -121,13 +134,16 @@ def lookup_join(
     row = F.col("_row_hash")
     salt = F.when(probe_key.isNull(), row)
     copies = F.lit(1)
-    for buckets, keys in salt_buckets(hot_keys(probe if counted is None else counted, probe_key)).items():
+    counted = probe if counted is None else counted
+    rows = counted.count()
+    for buckets, keys in salt_buckets(hot_keys(counted, probe_key, total=rows)).items():
         # Buckets are a power of two. Unlike a remainder this is never NULL, so no
         # filter for it is pushed down, which would compute all of this again.
         salt = salt.when(probe_key.isin(keys), row.bitwiseAND(F.lit(buckets - 1).cast("long")))
         copies = F.when(F.col(lookup_key).isin(keys), F.lit(buckets)).otherwise(copies)
     hashed = probe.withColumn("_row_hash", F.xxhash64(*(spread or probe.columns)))
     salted_probe = hashed.withColumn("_salt", salt.otherwise(0).cast("long")).drop("_row_hash")
+    salted_probe = bounded_tasks(salted_probe, rows, [probe_key, F.col("_salt")])
     salted_lookup = lookup.withColumn("_lsalt", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
     cond = (probe_key == salted_lookup[lookup_key]) & (F.col("_salt") == F.col("_lsalt"))
     return salted_probe.join(salted_lookup, cond if extra is None else cond & extra, how).drop("_salt", "_lsalt")

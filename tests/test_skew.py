@@ -117,3 +117,12 @@ def test_active_customers_are_joined_without_counting_keys(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert sorted((str(r["day"]), r["active_customers"]) for r in found) == [("2024-05-01", 1), ("2024-05-02", 2)]
+
+
+def test_a_shuffled_join_keeps_its_tasks_small(spark):
+    probe = spark.range(4000).selectExpr("id % 500 as k", "id")
+    lookup = spark.range(500).selectExpr("id as found", "id * 2 as twice").hint("merge")
+    joined = joins.bounded_tasks(probe, 4000, [F.col("k")], task_rows=100).join(lookup, F.col("k") == F.col("found"), "left")
+    tasks = joined.rdd.glom().map(len).collect()
+    assert len(tasks) == 40 and sum(tasks) == 4000 and max(tasks) < 400
+    assert joined.where("twice = 2 * k").count() == 4000
