@@ -131,6 +131,11 @@ class Gold(NamedTuple):
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    # The lines behind a fact that isn't stored: counting them needs no lookups.
+    lines: DataFrame | None = None
+
+    def count_lines(self) -> int:
+        return (self.fact_sales if self.lines is None else self.lines).count()
 
 
 def build_gold(silver: dict[str, DataFrame]) -> Gold:
@@ -140,7 +145,7 @@ def build_gold(silver: dict[str, DataFrame]) -> Gold:
     )
     products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = build_fact_sales(silver["crm_sales_details"], products, customers)
-    return Gold(customers, products, fact)
+    return Gold(customers, products, fact, silver["crm_sales_details"])
 
 
 def gold_from_source(spark: SparkSession, source_dir: str, as_of=None) -> Gold:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sprocket.functions import fold, months_between_dates
 from sprocket.operators import broadcast_if_small, lookup_join
+from sprocket.operators.joins import bounded_tasks
 from sprocket.plans.gold import Gold, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import as_of_date
@@ -47,21 +48,32 @@ def _sums_with_dim(sums: DataFrame, dim: DataFrame, key: str, cols: list[str]) -
 
 
 def build_sales_by_month(g: Gold) -> DataFrame:
-    """Lines are summed per order first, so the distinct counts see orders only."""
-    orders = (
-        g.fact_sales.where(_dated())
-        .groupBy(_month().alias("month"), "order_number", "customer_key")
-        .agg(_sum("sales_amount").alias("sales"), _sum("sales_quantity").alias("quantity"))
-    )
-    return (
-        orders.groupBy("month")
+    """Both distinct counts are exact and need no set of keys in memory.
+
+    The lines of an order meet in one task, where the first one in each month
+    counts it; lines without an order number are spread. Customers become bits,
+    64 neighbouring keys to a number: surrogate keys have no gaps, so a month has
+    few such numbers, and these are merged across tasks."""
+    lines = g.fact_sales.where(_dated()).select(_month().alias("month"), "order_number", "customer_key", "sales_amount", "sales_quantity")
+    lines = lines.withColumn("_spread", F.when(F.col("order_number").isNull(), F.xxhash64("month", "customer_key", "sales_amount", "sales_quantity")))
+    lines = bounded_tasks(lines, g.count_lines(), [F.col("order_number"), F.col("_spread")])
+    in_order = F.row_number().over(Window.partitionBy("order_number", "_spread", "month").orderBy("month"))
+    per_bits = (
+        lines.withColumn("_first", (F.col("order_number").isNotNull() & (in_order == 1)).cast("int"))
+        .groupBy("month", F.shiftright("customer_key", 6).alias("_keys"))
         .agg(
-            _sum("sales").alias("total_sales"),
-            _sum("quantity").alias("total_quantity"),
-            F.countDistinct("customer_key").alias("customers"),
-            F.countDistinct("order_number").alias("orders"),
+            _sum("sales_amount").alias("sales"),
+            _sum("sales_quantity").alias("quantity"),
+            _sum("_first").alias("orders"),
+            F.expr("bit_or(shiftleft(1L, cast(customer_key & 63 as int)))").alias("_bits"),
         )
     )
+    return per_bits.groupBy("month").agg(
+        _sum("sales").alias("total_sales"),
+        _sum("quantity").alias("total_quantity"),
+        F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).cast("long").alias("customers"),
+        _sum("orders").alias("orders"),
+    )
 
 
 def build_sales_by_country_year(g: Gold) -> DataFrame:

@@ -126,3 +126,27 @@ def test_a_shuffled_join_keeps_its_tasks_small(spark):
     tasks = joined.rdd.glom().map(len).collect()
     assert len(tasks) == 40 and sum(tasks) == 4000 and max(tasks) < 400
     assert joined.where("twice = 2 * k").count() == 4000
+
+
+def made_up_fact(spark):
+    """Made-up fact lines: orders with several customers and months, lines without an order, customer or date."""
+    n = F.col("id")
+    return spark.range(6000).select(
+        F.when(n % 7 > 0, F.concat(F.lit("SO"), (n % 1500).cast("string"))).alias("order_number"),
+        F.when(n % 11 > 0, n % 130 + 1).alias("customer_key"),
+        F.when(n % 13 > 0, F.date_add(F.lit("2024-01-01").cast("date"), (n % 90).cast("int"))).alias("order_date"),
+        F.when(n % 5 > 0, n % 17).cast("int").alias("sales_amount"),
+        (n % 3).cast("int").alias("sales_quantity"),
+    ).localCheckpoint()
+
+
+def test_months_are_counted_without_sets_of_keys(spark, monkeypatch):
+    fact = made_up_fact(spark)
+    monkeypatch.setattr(reports, "bounded_tasks", lambda probe, rows, keys: joins.bounded_tasks(probe, rows, keys, task_rows=100))
+    found = reports.build_sales_by_month(Gold(None, None, fact))
+    want = fact.where("order_date is not null").groupBy(F.trunc("order_date", "month")).agg(
+        F.sum("sales_amount"), F.sum("sales_quantity"), F.countDistinct("customer_key"), F.countDistinct("order_number")
+    )
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+    # A distinct count would copy each order for each key that it counts.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
