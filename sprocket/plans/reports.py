@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprocket.functions import fold, months_between_dates
 from sprocket.operators import broadcast_if_small, lookup_join
-from sprocket.operators.joins import bounded_tasks
+from sprocket.operators.joins import TASK_ROWS, bounded_tasks
 from sprocket.plans.gold import Gold, dim_products, gold_from_source
 from sprocket.plans.silver import silver_table
 from sprocket.settings import as_of_date
@@ -258,8 +258,8 @@ def build_cohort_retention(g: Gold) -> DataFrame:
     return grid.select("cohort", "months_since", "active", size.alias("cohort_size"))
 
 
-def build_order_totals(g: Gold) -> DataFrame:
-    return g.fact_sales.groupBy("order_number").agg(
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         _sum("sales_quantity").alias("total_quantity"),
         _sum("sales_amount").alias("total_sales"),
@@ -268,6 +268,18 @@ def build_order_totals(g: Gold) -> DataFrame:
     )
 
 
+def build_order_totals(g: Gold, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Many lines are dealt by order to tasks of about ``task_rows`` lines, so what a
+    task groups doesn't grow with the input. Lines without an order number, which
+    would all meet in one of these tasks, are summed before they are shuffled."""
+    rows = g.count_lines()
+    if rows <= task_rows:
+        return _totals(g.fact_sales)
+    lines = g.fact_sales.select("order_number", "customer_key", "sales_quantity", "sales_amount", "order_date")
+    numbered = bounded_tasks(lines.where("order_number is not null"), rows, [F.col("order_number")], task_rows)
+    return _totals(numbered).unionByName(_totals(lines.where("order_number is null")))
+
+
 def build_shipping_performance(g: Gold) -> DataFrame:
     ship, order, due = F.col("shipping_date"), F.col("order_date"), F.col("due_date")
     return (

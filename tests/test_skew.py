@@ -150,3 +150,15 @@ def test_months_are_counted_without_sets_of_keys(spark, monkeypatch):
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
     # A distinct count would copy each order for each key that it counts.
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_orders_are_summed_in_tasks_of_bounded_size(spark):
+    fact = made_up_fact(spark)
+    found = reports.build_order_totals(Gold(None, None, fact), task_rows=100)
+    want = fact.groupBy("order_number").agg(
+        F.count("*"), F.sum("sales_quantity"), F.sum("sales_amount"), F.min("order_date"), F.countDistinct("customer_key")
+    )
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+    # Many small tasks, which adaptive execution doesn't merge.
+    per_task = found.where("order_number is not null").rdd.glom().map(len).collect()
+    assert len(per_task) >= 60 and max(per_task) < 150
